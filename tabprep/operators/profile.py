@@ -293,7 +293,7 @@ def null_mask(df: DataFrame, cols=None, keep=()) -> DataFrame:
                      *[missing(df, c).cast("int").alias(f"null_{c}") for c in cols])
 
 
-def approx_distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct count per column with exact null counts.
 
     One pass gives HyperLogLog++ estimates and null counts for all columns. Columns whose

@@ -1,8 +1,8 @@
 """Correlation, covariance, variance and the eigen-spectrum of the standardised data.
 
-All pairwise statistics come from one aggregate with one set of co-moment aggregates
-per unordered pair (``regr_*`` over pairwise-complete rows), so a d-column matrix costs a
-single pass; only the d x d results reach the driver.
+All pairwise statistics come from one aggregate of plain sums over mean-shifted values
+(pairwise-complete rows via presence masks), so a d-column matrix costs two scans of the
+d columns and only the d x d results reach the driver.
 """
 
 from __future__ import annotations
@@ -24,25 +24,58 @@ def _clamp_unit(r):
     return max(-1.0, min(1.0, r))
 
 
-def pairwise_moments(df: DataFrame, cols) -> dict:
+def column_centres(df: DataFrame, cols, zero_fill: bool = False) -> dict:
+    """Mean of each column (nulls skipped, or counted as 0 with ``zero_fill``), 0 for an
+    all-null column. One cheap aggregate; it only serves as the shift that keeps the
+    co-moment sums below free of cancellation."""
+    v = {c: (zero_filled(df, c) if zero_fill else as_double(df, c)) for c in cols}
+    row = df.agg(*[F.avg(v[c]).alias(f"c{i}") for i, c in enumerate(cols)]).collect()[0]
+    return {c: float(row[f"c{i}"] or 0.0) for i, c in enumerate(cols)}
+
+
+def pairwise_moments(df: DataFrame, cols, zero_fill: bool = False,
+                     centre: dict | None = None) -> dict:
     """For every unordered pair (diagonal included), over rows where both are non-null:
-    count, sxx, syy, sxy and the sample covariance. Keys are ``(a, b)`` with a <= b in
-    column order."""
+    count ``n``, the centred sums ``sxx``, ``syy``, ``sxy`` and the sample covariance.
+    Keys are ``(a, b)`` with a before b in column order.
+
+    Two passes, both plain ``sum`` aggregates that stay in generated code: the first
+    finds each column's mean, the second sums shifted values ``y = x - mean`` as
+    ``n_ab = sum(m_a m_b)``, ``s_ab = sum(y_a m_b)``, ``q_ab = sum(y_a^2 m_b)`` and
+    ``p_ab = sum(y_a y_b)`` (``m`` is 1 where a value is present, ``y`` is 0 where it is
+    not). Map tasks pre-aggregate, so only one row of sums per task is shuffled, and the
+    d x d result is all that reaches the driver.
+    """
     cols = list(cols)
-    v = {c: as_double(df, c) for c in cols}
+    centre = centre or column_centres(df, cols, zero_fill)
+    x = {c: (zero_filled(df, c) if zero_fill else as_double(df, c)) for c in cols}
+    y = {c: F.coalesce(x[c] - F.lit(centre[c]), F.lit(0.0)) for c in cols}
+    m = {c: F.when(x[c].isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)) for c in cols}
     aggs = []
-    for i, j in _pairs(cols):
-        a, b = cols[i], cols[j]
-        aggs.append(F.struct(F.regr_count(v[b], v[a]).alias("n"),
-                             F.regr_sxx(v[b], v[a]).alias("sxx"),
-                             F.regr_syy(v[b], v[a]).alias("syy"),
-                             F.regr_sxy(v[b], v[a]).alias("sxy"),
-                             F.covar_samp(v[a], v[b]).alias("cov")).alias(f"p{i}_{j}"))
+    d = len(cols)
+    for i in range(d):
+        for j in range(d):
+            a, b = cols[i], cols[j]
+            aggs.append(F.sum(y[a] * m[b]).alias(f"s{i}_{j}"))
+            aggs.append(F.sum(y[a] * y[a] * m[b]).alias(f"q{i}_{j}"))
+            if j >= i:
+                aggs.append(F.sum(y[a] * y[b]).alias(f"p{i}_{j}"))
+                aggs.append(F.sum(m[a] * m[b]).alias(f"n{i}_{j}"))
     row = df.agg(*aggs).collect()[0]
     out = {}
     for i, j in _pairs(cols):
-        r = row[f"p{i}_{j}"]
-        out[(cols[i], cols[j])] = r.asDict()
+        n = float(row[f"n{i}_{j}"] or 0.0)
+        sa, sb = row[f"s{i}_{j}"] or 0.0, row[f"s{j}_{i}"] or 0.0
+        if n == 0:
+            out[(cols[i], cols[j])] = {"n": 0, "sxx": None, "syy": None, "sxy": None, "cov": None}
+            continue
+        sxx = max((row[f"q{i}_{j}"] or 0.0) - sa * sa / n, 0.0)
+        syy = max((row[f"q{j}_{i}"] or 0.0) - sb * sb / n, 0.0)
+        sxy = (row[f"p{i}_{j}"] or 0.0) - sa * sb / n
+        if i == j:
+            syy, sxy = sxx, sxx
+        cov = sxy / (n - 1) if n > 1 else None
+        out[(cols[i], cols[j])] = {"n": int(n), "sxx": sxx, "syy": syy, "sxy": sxy, "cov": cov}
     return out
 
 
@@ -150,7 +183,8 @@ def covariance_pairs(df: DataFrame, cols, threshold: float = 0.95) -> DataFrame:
     deviation over its non-null values) exceeds ``threshold`` in absolute value."""
     cols = list(cols)
     mom = pairwise_moments(df, cols)
-    sd = df.agg(*[F.stddev_pop(as_double(df, c)).alias(c) for c in cols]).collect()[0]
+    sd = {c: (float(np.sqrt(mom[(c, c)]["sxx"] / mom[(c, c)]["n"])) if mom[(c, c)]["n"] else None)
+          for c in cols}
     rows = []
     for i, a in enumerate(cols):
         for b in cols[i + 1:]:
@@ -199,23 +233,23 @@ def redundant_features(df: DataFrame, cols, high: float = 0.9) -> DataFrame:
 # ---------------------------------------------------------------- standardised spectrum
 
 def standardized_covariance(df: DataFrame, cols) -> tuple[np.ndarray, int, dict]:
-    """Sample covariance of the z-scored, zero-filled columns (constant columns give 0)
-    from one aggregate. Returns (d x d matrix, n, {col: (mean, pop std)})."""
+    """Sample covariance of the z-scored, zero-filled columns (constant columns give 0).
+    Returns (d x d matrix, n, {col: (mean, pop std)})."""
     cols = list(cols)
-    z = {c: zero_filled(df, c) for c in cols}
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    aggs += [F.struct(F.avg(z[c]).alias("m"), F.stddev_pop(z[c]).alias("s")).alias(f"m_{i}")
-             for i, c in enumerate(cols)]
-    aggs += [F.covar_samp(z[cols[i]], z[cols[j]]).alias(f"c{i}_{j}") for i, j in _pairs(cols)]
-    row = df.agg(*aggs).collect()[0]
+    centre = column_centres(df, cols, zero_fill=True)
+    mom = pairwise_moments(df, cols, zero_fill=True, centre=centre)
     d = len(cols)
-    n = row["__n"]
-    stats = {c: (row[f"m_{i}"]["m"], row[f"m_{i}"]["s"]) for i, c in enumerate(cols)}
+    n = mom[(cols[0], cols[0])]["n"] if cols else 0
+    stats = {}
+    for c in cols:
+        sxx = mom[(c, c)]["sxx"]
+        stats[c] = (centre[c], float(np.sqrt(sxx / n)) if n and sxx is not None else None)
     mat = np.zeros((d, d))
     for i, j in _pairs(cols):
         si, sj = stats[cols[i]][1], stats[cols[j]][1]
-        cov = row[f"c{i}_{j}"]
-        val = 0.0 if (cov is None or not si or not sj) else cov / (si * sj)
+        cov = mom[(cols[i], cols[j])]["cov"]
+        val = 0.0 if (cov is None or not si or not sj or si < 1e-12 * max(1.0, abs(stats[cols[i]][0]))
+                      or sj < 1e-12 * max(1.0, abs(stats[cols[j]][0]))) else cov / (si * sj)
         mat[i, j] = mat[j, i] = val
     return mat, n, stats
 

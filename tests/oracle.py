@@ -56,6 +56,11 @@ def compare(spark_df, folder: str, sql: str):
     got_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
     assert spark_df.columns == names, (spark_df.columns, names)
     assert got_types == types, list(zip(names, got_types, types))
+    compare_rows(spark_df, expected)
+
+
+def compare_rows(spark_df, expected):
+    """Same multiset of rows, floats compared with a tolerance."""
     got = [tuple(r) for r in spark_df.collect()]
     assert len(got) == len(expected), (len(got), len(expected))
     key = lambda row: tuple(_norm(v) for v in row)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.columns import col
 from tabprep.operators import binning as B
 from tabprep.operators import clustering as K
+from tabprep.operators import embedding as EM
 from tabprep.operators import pca as PC
 from tabprep.operators import sampling as SA
 from tabprep.operators import selection as SE
@@ -43,6 +44,15 @@ def pca_project(spark, folder):
     return PC.pca_project(reports(spark, folder), COUNTS, 0.95, keep=ID + TARGETS)
 
 
+# ---------------------------------------------------------------- neighbour embedding
+
+def neighbour_embedding(spark, folder):
+    """Two- and three-dimensional t-SNE positions of every row for perplexities 30 and 50,
+    each row placed against a fixed landmark layout, with its own divergence."""
+    fm = PC.feature_matrix(reports(spark, folder), COUNTS, keep=ID, scaled=True)
+    return EM.neighbour_embedding(fm, COUNTS, ID)
+
+
 # ---------------------------------------------------------------- selection
 
 def select_univariate(spark, folder):

@@ -51,12 +51,12 @@ def snapshot_current_reports(spark, folder):
     """Current version per unit, district and day, written partitioned by month and
     sorted by key within each file."""
     out = os.path.join(run_folder(spark, "current_reports"), "current")
-    (current_reports(spark, folder)
-        .sortWithinPartitions("unit_key", "district_key", "report_date")
+    current = current_reports(spark, folder)
+    (current.sortWithinPartitions("unit_key", "district_key", "report_date")
         .write.mode("overwrite").partitionBy("period").parquet(out))
-    back = spark.read.parquet(out)
-    cols = current_reports(spark, folder).columns
-    return back.select(*[col(c) for c in cols])
+    # read with the written schema, so the partition column keeps its type
+    back = spark.read.schema(current.schema).parquet(out)
+    return back.select(*[col(c) for c in current.columns])
 
 
 def monthly_unit_recap(spark, folder):
@@ -65,7 +65,7 @@ def monthly_unit_recap(spark, folder):
     recap = CU.monthly_recap(current_reports(spark, folder), COUNTS)
     out = os.path.join(run_folder(spark, "monthly_recap"), "recap")
     recap.write.mode("overwrite").partitionBy("period").parquet(out)
-    return spark.read.parquet(out).select(*[col(c) for c in recap.columns])
+    return spark.read.schema(recap.schema).parquet(out).select(*[col(c) for c in recap.columns])
 
 
 def unit_month_percentile(spark, folder):

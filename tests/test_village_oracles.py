@@ -1,20 +1,22 @@
-"""Each report-table query against its reference SQL, run by DuckDB on the same tables."""
+"""Each batch job with a reference SQL file against that SQL, run by DuckDB on the same tables."""
 
 import os
 from pathlib import Path
 
 import pytest
 
-from tabprep.plans import village
+from tabprep.plans import village, village_jobs
 from tests.oracle import compare
 
 SQL_DIR = Path(village.__file__).parent / "sql"
-NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(village, p.stem))
+MODULES = [village, village_jobs]
+JOBS = {p.stem: getattr(m, p.stem) for p in SQL_DIR.glob("*.sql") for m in MODULES
+        if hasattr(m, p.stem)}
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, name, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     sql = (SQL_DIR / f"{name}.sql").read_text()
-    compare(getattr(village, name)(spark, folder), folder, sql)
+    compare(JOBS[name](spark, folder), folder, sql)

@@ -10,14 +10,14 @@ of the key (a calendar month, say), so a batch rewrites only the slices it touch
 A batch writes the new content of its touched slices under its own ``v=<batch>``
 folder (overwriting a half-written earlier try of the same batch), then writes the
 manifest of that batch, which is the commit. A reader takes the newest manifest and
-reads exactly the slice versions it names, with partition pruning, so untouched slices
+lists and reads exactly the slice folders it names, so untouched slices
 are never copied and a late row rewrites only its own month. A batch whose id is not
 newer than the last commit was already applied and is skipped, so a batch delivered
 twice (a restart after a crash between the sink and the stream's own commit) is
 applied once.
 
-The manifest holds one row per slice (bounded by the calendar, not by the data), which
-is the only thing read on the driver.
+A manifest holds one row per slice (bounded by the calendar, not by the data); only the
+newest complete one is read, on the driver.
 """
 
 from __future__ import annotations
@@ -50,22 +50,35 @@ class SlicedTable:
     def manifest_dir(self) -> str:
         return os.path.join(self.root, "manifest")
 
-    def _exists(self, path: str) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _exists(self, path: str) -> bool:
+        p, fs = self._fs(path)
         return fs.exists(p)
 
-    def manifest(self) -> tuple[int, dict]:
-        """(last committed batch or -1, {slice: version})."""
+    def last_batch(self) -> int:
+        """The newest batch whose manifest was written completely, or -1."""
         if not self._exists(self.manifest_dir):
+            return -1
+        p, fs = self._fs(self.manifest_dir)
+        done = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("batch="):
+                if fs.exists(st.getPath().suffix("/_SUCCESS")):
+                    done.append(int(name.split("=", 1)[1]))
+        return max(done) if done else -1
+
+    def manifest(self) -> tuple[int, dict]:
+        """(last committed batch or -1, {slice: version}); only the newest manifest is read."""
+        last = self.last_batch()
+        if last < 0:
             return -1, {}
-        m = self.spark.read.parquet(self.manifest_dir)
-        last = m.agg(F.max("batch")).first()[0]
-        if last is None:
-            return -1, {}
-        rows = m.where(F.col("batch") == last).select(SLICE, VERSION).collect()
-        return int(last), {int(r[SLICE]): int(r[VERSION]) for r in rows}
+        rows = self.spark.read.parquet(os.path.join(self.manifest_dir, f"batch={last}")).collect()
+        return last, {int(r[SLICE]): int(r[VERSION]) for r in rows}
 
     def read(self, slices=None) -> DataFrame:
         """The committed table, or only the given slices of it."""
@@ -74,12 +87,16 @@ class SlicedTable:
             live = {s: v for s, v in live.items() if s in set(slices)}
         if not live:
             return self.spark.createDataFrame([], self.schema)
-        wanted = [f"{v}:{s}" for s, v in sorted(live.items())]
+        # only the live slice folders are listed, however many versions lie beside them
+        paths = [os.path.join(self.data_dir, f"{VERSION}={v}", f"{SLICE}={s}")
+                 for s, v in sorted(live.items())]
+        paths = [p for p in paths if self._exists(p)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
         full = T.StructType(list(self.schema.fields) + [
             T.StructField(VERSION, T.LongType()), T.StructField(SLICE, T.LongType())])
-        df = self.spark.read.schema(full).parquet(self.data_dir)
-        pick = F.concat_ws(":", F.col(VERSION).cast("string"), F.col(SLICE).cast("string"))
-        return df.where(pick.isin(wanted)).select(*[col(f.name) for f in self.schema.fields])
+        df = self.spark.read.schema(full).option("basePath", self.data_dir).parquet(*paths)
+        return df.select(*[col(f.name) for f in self.schema.fields])
 
     def commit(self, batch_id: int, content: DataFrame, touched) -> bool:
         """Replace the ``touched`` slices by ``content`` as of ``batch_id``.

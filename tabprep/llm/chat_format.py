@@ -28,8 +28,8 @@ OTHER_OPEN, OTHER_NAMED, OTHER_CLOSE = "[ROLE]", "[:]", "[/ROLE]"
 LEARNED_ROLE = "assistant"
 CONTROLS = [mark for pair in MARKS.values() for mark in pair] + [
     OTHER_OPEN, OTHER_NAMED, OTHER_CLOSE]
-_TO_ESCAPE = r"(\\|" + "|".join(re.escape(c[0]) + f"(?:{re.escape(c[1:])})" for c in CONTROLS) + ")"
-_ESCAPABLE = re.compile("|".join([r"\\", *map(re.escape, CONTROLS)]))
+_TO_ESCAPE = "|".join([r"\\", *map(re.escape, CONTROLS)])
+_ESCAPABLE = re.compile(_TO_ESCAPE)
 _TURN = re.compile("|".join(
     [f"{re.escape(a)}(?P<{role}>(?:[^\\\\]|\\\\.)*?){re.escape(b)}" for role, (a, b) in MARKS.items()]
     + [f"{re.escape(OTHER_OPEN)}(?P<name>(?:[^\\\\]|\\\\.)*?){re.escape(OTHER_NAMED)}"
@@ -37,8 +37,8 @@ _TURN = re.compile("|".join(
 
 
 def escape(text: str) -> str:
-    """The text with a backslash before every backslash and control string in it."""
-    return _ESCAPABLE.sub(lambda m: "\\" + m[0], text)
+    """The text with backslashes doubled and one put inside every control string in it."""
+    return _ESCAPABLE.sub(lambda m: m[0][0] + "\\" + m[0][1:], text)
 
 
 def unescape(text: str) -> str:

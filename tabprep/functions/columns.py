@@ -20,10 +20,6 @@ def is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.NumericType)
 
 
-def is_integral(dtype: T.DataType) -> bool:
-    return isinstance(dtype, T.IntegralType)
-
-
 def is_float(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.FloatType, T.DoubleType))
 

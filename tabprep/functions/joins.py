@@ -1,32 +1,14 @@
-"""Joins whose strategy depends on a size that has been checked, not guessed."""
+"""Lookups that attach a few columns of another table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: Largest number of rows a lookup side may have to be broadcast to every executor.
-#: Lookup tables here are narrow (a key and a few numbers), so this stays far below the
-#: memory of one executor. Above it the join shuffles and adaptive execution splits
-#: skewed keys.
-BROADCAST_MAX_ROWS = 1_000_000
 
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``small`` onto ``big``.
 
-def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left",
-                small_rows: int | None = None,
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``small`` onto ``big``, broadcasting it only when its row count is known small.
-
-    ``small_rows`` is the exact row count of ``small`` when the caller already has it from
-    a fit step; otherwise it is counted here (one job on an aggregated, narrow table).
+    There is no broadcast hint: adaptive execution broadcasts a side once its size in bytes is
+    known to be small, and otherwise shuffles and splits skewed keys.
     """
-    n = small.count() if small_rows is None else small_rows
-    if n <= max_rows:
-        small = F.broadcast(small)
     return big.join(small, on, how)
-
-
-def broadcast_if_small(small: DataFrame, small_rows: int | None = None,
-                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    n = small.count() if small_rows is None else small_rows
-    return F.broadcast(small) if n <= max_rows else small

@@ -63,6 +63,5 @@ def percentile_within(df: DataFrame, group: str, value: str, out: str) -> DataFr
     rt = rank_table(vc, [group])
     pct = average_rank_pct(rt).select(F.col(group).alias("_g"), F.col("value").alias("_v"),
                                       F.col("pct").alias(out))
-    n = sum(rt.distinct.values())
     cond = (col(group) == F.col("_g")) & (col(value).cast("double") == F.col("_v"))
-    return join_lookup(df, pct, cond, "left", small_rows=n).drop("_g", "_v")
+    return join_lookup(df, pct, cond, "left").drop("_g", "_v")

@@ -97,19 +97,6 @@ def layout_landmarks(x: np.ndarray, dims: int, perplexity: float, seed: int = 42
     return y
 
 
-def landmark_divergence(x: np.ndarray, y: np.ndarray, perplexity: float) -> float:
-    m = x.shape[0]
-    if m < 2:
-        return 0.0
-    cond = calibrate(_sq_dists(x, x), perplexity, mask=np.eye(m, dtype=bool))
-    p = np.maximum((cond + cond.T) / (2.0 * m), 1e-12)
-    num = 1.0 / (1.0 + _sq_dists(y, y))
-    np.fill_diagonal(num, 0.0)
-    q = np.maximum(num / num.sum(), 1e-12)
-    off = ~np.eye(m, dtype=bool)
-    return float((p[off] * np.log(p[off] / q[off])).sum())
-
-
 def place_rows(x: np.ndarray, marks: np.ndarray, layout: np.ndarray, perplexity: float,
                steps: int = 50, rate: float = 0.5):
     """Positions and KL(P_row || Q_row) of rows ``x`` against the fixed layout.
@@ -167,11 +154,3 @@ def neighbour_embedding(fm: DataFrame, features, identity, configs=((2, 30.0), (
                     yield out
 
     return fm.select(*[col(c) for c in identity + features]).mapInPandas(place, schema)
-
-
-def embedding_summary(embedded: DataFrame) -> DataFrame:
-    """Per (dims, perplexity): rows embedded and the mean and max row divergence."""
-    return (embedded.groupBy("dims", "perplexity")
-                    .agg(F.count(F.lit(1)).alias("rows"), F.avg("kl").alias("mean_kl"),
-                         F.max("kl").alias("max_kl")))
-

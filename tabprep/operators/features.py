@@ -79,9 +79,7 @@ def percentile_rank(df: DataFrame, cols, suffix: str = "_percentile") -> DataFra
     for c in cols:
         lookup = pct.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("pct").alias(f"{c}{suffix}"))
-        n = rt.distinct.get((c,), 0)
-        out = join_lookup(out, lookup, as_double(out, c) == F.col(f"_v_{c}"), "left",
-                          small_rows=n).drop(f"_v_{c}")
+        out = join_lookup(out, lookup, as_double(out, c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
     return out
 
 
@@ -163,10 +161,10 @@ def label_encode(df: DataFrame, cols, in_place: bool = False, suffix: str = "_en
     """0-based codes in sorted order of the values (null counts as the label 'nan').
     ``in_place`` replaces the column; otherwise ``<col>_encoded`` is added."""
     out = df
-    for c, (codes, n) in label_codes(df, cols).items():
+    for c, (codes, _) in label_codes(df, cols).items():
         lk = codes.select(F.col("label").alias(f"_l_{c}"), F.col("code").alias(f"_c_{c}"))
         out = join_lookup(out, lk, F.coalesce(col(c).cast("string"), F.lit("nan")) == F.col(f"_l_{c}"),
-                          "left", small_rows=n).drop(f"_l_{c}")
+                          "left").drop(f"_l_{c}")
         if in_place:
             out = out.withColumn(c, F.col(f"_c_{c}")).drop(f"_c_{c}")
         else:

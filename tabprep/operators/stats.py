@@ -23,6 +23,9 @@ def _clamp_unit(r):
         return None
     return max(-1.0, min(1.0, r))
 
+#: Share of a sum of squares that counts as rounding.
+ROUNDING = 1e-12
+
 
 def column_centres(df: DataFrame, cols, zero_fill: bool = False) -> dict:
     """Mean of each column (nulls skipped, or counted as 0 with ``zero_fill``), 0 for an
@@ -72,6 +75,9 @@ def pairwise_moments(df: DataFrame, cols, zero_fill: bool = False,
         sxx = max((row[f"q{i}_{j}"] or 0.0) - sa * sa / n, 0.0)
         syy = max((row[f"q{j}_{i}"] or 0.0) - sb * sb / n, 0.0)
         sxy = (row[f"p{i}_{j}"] or 0.0) - sa * sb / n
+        # what rounding leaves of a column that is constant on the shared rows is no variance
+        sxx = sxx if sxx > ROUNDING * (row[f"q{i}_{j}"] or 0.0) else 0.0
+        syy = syy if syy > ROUNDING * (row[f"q{j}_{i}"] or 0.0) else 0.0
         if i == j:
             syy, sxy = sxx, sxx
         cov = sxy / (n - 1) if n > 1 else None

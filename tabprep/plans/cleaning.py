@@ -135,7 +135,3 @@ def clean(df: DataFrame, roles: Roles, drop_empty: bool = True, also=(), missing
     for c in measures:
         metrics[f"capped_{c}"] = capped.get(c, 0)
     return CleanResult(out, steps, metrics, dropped, capped, fences, cached)
-
-
-def consistency_report(df: DataFrame, non_negative, sums, parts) -> DataFrame:
-    return P.consistency_checks(df, non_negative, sums, parts)

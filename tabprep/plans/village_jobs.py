@@ -119,7 +119,9 @@ def clean_monthly_files(spark, folder):
     parsed.bad.write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
     data = parsed.good.select(*RECAP_COLUMNS)
     result = clean(data, RECAP_ROLES)
-    result.df.write.mode("overwrite").option("header", True).csv(os.path.join(base, "cleaned_csv"))
+    result.df.write.mode("overwrite").options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(os.path.join(base, "cleaned_csv"))
     _write_json(spark, os.path.join(base, "cleaning_report"),
                 {"metrics": result.metrics, "steps": result.steps,
                  "dropped_columns": result.dropped_columns})
@@ -159,10 +161,6 @@ def cleaning_report(spark, folder):
     return report
 
 
-def cleaning_step_log(spark, folder):
-    return default_clean(spark, folder).step_log()
-
-
 def _side_profile(df: DataFrame, measures) -> dict:
     fences = iqr_fences(df, [m for m in measures if m in df.columns])
     ncol = len(df.columns)

@@ -28,14 +28,18 @@ def local_session(app: str = "tabprep", cores: int = 8, shuffle_partitions: int
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Stream checkpoints, stream targets and lineage cuts live under it. When the session
-    names none (a local run), a fresh folder is made once and recorded in the session.
+    Stream checkpoints, stream targets and lineage cuts live under it. When a local session
+    names none, a fresh folder is made once and recorded in the session; on a cluster, where
+    executors would not share such a folder, the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and not spark.sparkContext.master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tabprep-shared-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 

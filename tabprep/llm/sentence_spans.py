@@ -96,11 +96,13 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     out empty. A ``doc_id`` that repeats with another text is cut at the spans of both.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty())
-    runs = Phases(docs.sparkSession, "sentence_spans").keep(texts.mapInArrow(
+    phases = Phases(docs.sparkSession, "sentence_spans")
+    runs = phases.keep(texts.mapInArrow(
         _run_batches, "doc_id long, start int, end int, run long"), "runs")
     place = F.struct("doc_id", "start")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where(
         "n > 1").select("run", "first")
+    firsts = phases.keep(firsts, "firsts")  # read back, so a hot run can be split in the join
     later = runs.join(firsts, "run").where(place != F.col("first"))
     spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(

@@ -28,7 +28,8 @@ SIMILARITY = 0.8
 # one pair in 100,000.
 SKETCH_SIZE = 3
 SKETCHES = 16
-PARITY_BITS = 512
+# Enough for texts of about a thousand words; with much longer ones the bits rule out fewer pairs.
+PARITY_BITS = 1024
 _ODD = np.random.default_rng(7).integers(1, 2**63, size=(2, SKETCHES), dtype=np.uint64) | 1
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -201,7 +202,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     firsts = phases.keep(sketches.where("words_key IS NOT NULL").groupBy("words_key", "n_shingles")
                          .agg(F.min("doc_id").alias("first_id")), "firsts")
     distinct = sketches.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    members = distinct.select("doc_id", "n_shingles", "parity", F.posexplode("sketches").alias("k", "value"))
+    members = distinct.select("doc_id", F.posexplode("sketches").alias("k", "value"))
     buckets = members.groupBy("k", "value").agg(F.count("*").alias("size")).where("size > 1")
     members = phases.keep(members.join(buckets, ["k", "value"]), "shared_sketches")
     central = members.groupBy("doc_id").agg(F.sum("size").alias("mates"))
@@ -216,11 +217,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     linked = components(_similar(stars, texts), phases, "stars")
 
     named = members.join(linked.withColumnRenamed("a", "doc_id"), "doc_id", "left").select(
-        "k", "value", "doc_id", "n_shingles", "parity", "hub", F.coalesce("b", "doc_id").alias("part"))
+        "k", "value", "doc_id", "hub", F.coalesce("b", "doc_id").alias("part"))
     parts = named.groupBy("k", "value", "part").agg(F.count("*").alias("n"))
     largest = parts.groupBy("k", "value").agg(
         F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("n_parts"))
-    named = phases.keep(named.join(largest.where("n_parts > 1"), ["k", "value"]), "split_buckets")
+    split = phases.keep(named.join(largest.where("n_parts > 1"), ["k", "value"]), "split_buckets")
+    sizes = distinct.select("doc_id", "n_shingles", "parity").dropDuplicates(["doc_id"])
+    named = phases.keep(split.join(sizes, "doc_id"), "split_members")
     x, y = named.where("part != largest").alias("x"), named.alias("y")
     rest = x.join(y, ["k", "value"]).where(
         (F.col("x.part") != F.col("y.part"))

@@ -9,6 +9,8 @@ DataFrame; the generic operators do the work, with the roles of the report table
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tabprep.operators import features as FE
 from tabprep.operators import profile as P
 from tabprep.operators import stats as S
 from tabprep.roles import COUNT_COLUMNS, REPORT_ROLES
+from tabprep.session import run_folder
 from tabprep.sources.tables import read_table
 
 COUNTS = list(COUNT_COLUMNS)
@@ -88,7 +91,14 @@ def boxplot_stats(spark, folder):
 
 
 def load_profile(spark, folder):
-    return P.column_profile(reports(spark, folder))
+    """Profile of every column; the table's size, repeated rows and keys, and integrity flags
+    are written beside it."""
+    base = run_folder(spark, "load_profile")
+    for job in (table_info, duplicate_summary, integrity_flags):
+        job(spark, folder).write.parquet(os.path.join(base, job.__name__))
+    profile = P.column_profile(reports(spark, folder))
+    profile.write.parquet(os.path.join(base, "columns"))
+    return spark.read.schema(profile.schema).parquet(os.path.join(base, "columns"))
 
 
 def preview_rows(spark, folder):

@@ -90,9 +90,6 @@ class SlicedTable:
         # only the live slice folders are listed, however many versions lie beside them
         paths = [os.path.join(self.data_dir, f"{VERSION}={v}", f"{SLICE}={s}")
                  for s, v in sorted(live.items())]
-        paths = [p for p in paths if self._exists(p)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
         full = T.StructType(list(self.schema.fields) + [
             T.StructField(VERSION, T.LongType()), T.StructField(SLICE, T.LongType())])
         df = self.spark.read.schema(full).option("basePath", self.data_dir).parquet(*paths)
@@ -112,8 +109,11 @@ class SlicedTable:
                         self.slice_of(content).cast("bigint").alias(SLICE))
                 .write.mode("overwrite").partitionBy(SLICE).parquet(out))
         live = dict(live)
-        for s in touched:
-            live[int(s)] = batch_id
+        for s in map(int, touched):
+            live.pop(s, None)
+            # a slice left without rows has no folder and is no longer live
+            if self._exists(os.path.join(out, f"{SLICE}={s}")):
+                live[s] = batch_id
         rows = [(int(s), int(v)) for s, v in sorted(live.items())]
         (self.spark.createDataFrame(rows, f"{SLICE} bigint, {VERSION} bigint").coalesce(1)
              .write.mode("overwrite").parquet(os.path.join(self.manifest_dir,

@@ -12,6 +12,7 @@ DUCK_TO_SPARK = {
     "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
     "DATE": "date", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean",
     "BIGINT[]": "array<bigint>", "VARCHAR[]": "array<string>", "DOUBLE[]": "array<double>",
+    "DATE[]": "array<date>",
 }
 
 

@@ -9,10 +9,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from tabprep.plans import streams
 from tabprep.sources.tables import table_path
 from tabprep.streaming.reports import ReportTables, run_quality, run_upsert, source_schema
+from tabprep.streaming.sliced_table import SlicedTable
 from tests.oracle import compare, compare_rows
 
 SQL_DIR = os.path.join(os.path.dirname(streams.__file__), "sql")
@@ -136,3 +139,19 @@ def test_sliced_table_reads_only_committed_versions(spark):
     tables = ReportTables(spark, tempfile.mkdtemp(prefix="sliced-"), schema)
     assert tables.current.read().count() == 0
     assert tables.current.manifest() == (-1, {})
+
+
+def test_slices_without_rows_are_dropped_and_lost_ones_raise(spark, tmp_path):
+    schema = T.StructType([T.StructField("month", T.LongType())])
+    table = SlicedTable(spark, str(tmp_path / "table"), schema, lambda df: df["month"])
+    rows = spark.createDataFrame([(202001,), (202002,)], schema)
+    table.commit(0, rows, [202001, 202002])
+    table.commit(1, rows.where("month > 202002"), [202001])
+    assert table.manifest() == (1, {202002: 0})
+    assert [r.month for r in table.read().collect()] == [202002]
+
+    class Lost(SlicedTable):
+        data_dir = str(tmp_path / "elsewhere")
+
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Lost(spark, table.root, schema, table.slice_of).read()

@@ -1,8 +1,9 @@
 """Remove passages that repeat across texts, judged by runs of consecutive sentences.
 
-Every sentence starts a run of at least two sentences and twenty words. Runs are hashed and
-counted over the whole table; sentences that lie in a repeated run go, except in the run's
-first place.
+A run has at least two sentences and twenty words. The shortest run that starts at each sentence
+and the shortest that ends there are hashed and counted over the whole table; together they cover
+every sentence of any longer run. Sentences that lie in a repeated run go, except in the run's first
+place.
 """
 
 from __future__ import annotations
@@ -33,16 +34,20 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 
 def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end (exclusive) and hash of the run that each sentence of a text starts.
+    """Start, end (exclusive) and hash of the shortest runs that start or end at each sentence.
 
-    White space around sentences is not compared. Sentences too near to the end start none.
+    White space around sentences is not compared. Each run is given once.
     """
     parts = [part.strip() for part in SENTENCE.findall(text)]
     words = np.cumsum([0] + [len(part.split()) for part in parts])
-    starts = np.arange(len(parts))
-    ends = np.maximum(np.searchsorted(words, words[:-1] + LEAST_WORDS), starts + LEAST_SENTENCES)
-    starts = starts[ends <= len(parts)]
-    ends = ends[:len(starts)]
+    places = np.arange(len(parts) + 1)
+    ends = np.maximum(np.searchsorted(words, words + LEAST_WORDS), places + LEAST_SENTENCES)
+    starts = np.minimum(np.searchsorted(words, words - LEAST_WORDS, side="right") - 1,
+                        places - LEAST_SENTENCES)
+    forward, back = ends <= len(parts), starts >= 0
+    starts, ends = np.divmod(np.unique(np.r_[
+        places[forward] * len(places) + ends[forward],
+        starts[back] * len(places) + places[back]]), len(places))
     if not len(starts):
         return starts, ends, np.empty(0, np.int64)
     own = pd.util.hash_array(np.array(parts, dtype=object), categorize=False)

@@ -19,17 +19,27 @@ def test_later_sentence_runs_go_and_the_first_stays(docs, texts, no_docs):
         assert "".join(pieces) == text
         bare, gone = [p.strip() for p in pieces], set()
         for i in range(len(bare)):
-            end = next((e for e in range(i + S.LEAST_SENTENCES, len(bare) + 1)
-                        if sum(len(p.split()) for p in bare[i:e]) >= S.LEAST_WORDS), None)
-            if end:
-                run = tuple(bare[i:end])
-                gone |= set(range(i, end)) if run in seen else set()
-                seen.add(run)
+            run, words, longest = 0, 0, i
+            for end, sentence in enumerate(bare[i:], i + 1):
+                run, words = hash((run, sentence)), words + len(sentence.split())
+                if end - i >= S.LEAST_SENTENCES and words >= S.LEAST_WORDS:
+                    longest = end if run in seen else longest
+                    seen.add(run)
+            gone |= set(range(i, longest))
         assert got[doc].text == "".join(p for i, p in enumerate(pieces) if i not in gone)
     assert got[1].n_removed == 0 and got[2].text == ""
     assert S.remove_repeated_spans(no_docs).count() == 0
 
 
+def test_the_end_of_a_repeated_passage_goes_too(spark):
+    sentence = lambda word, n: " ".join([word] * n) + ". "
+    passage = sentence("one", 12) + sentence("two", 8) + sentence("three", 10)
+    docs = spark.createDataFrame([(1, passage + "Then this."), (2, passage + "Now that.")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.text for r in S.remove_repeated_spans(docs).collect()}
+    assert got == {1: passage + "Then this.", 2: "Now that."}
+
+
 @pytest.mark.parametrize("keep_first, hot", [(True, 2000), (False, 2000), (True, 1), (False, 1)])
 def test_repeated_strings_go(docs, texts, keep_first, hot, monkeypatch):
     monkeypatch.setattr(B, "GROUP_STRETCHES", hot)

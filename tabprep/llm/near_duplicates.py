@@ -112,10 +112,11 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                       for r in runs]
             bits = [parity_bits(r) for r in runs]
             yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), pa.array([words_key(own) for own in words], pa.binary()),
+                part.column("row_id"), part.column("doc_id"),
+                pa.array([words_key(own) for own in words], pa.binary()),
                 pa.array([len(own) for own in runs], pa.int64()),
                 pa.array(values, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-                names=["doc_id", "words_key", "n_shingles", "sketches", "parity"])
+                names=["row_id", "doc_id", "words_key", "n_shingles", "sketches", "parity"])
 
 
 def in_order(a: np.ndarray, b: np.ndarray, most_skipped_a: int, most_skipped_b: int) -> int:
@@ -168,7 +169,7 @@ def _verify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a > b`` whose texts are similar."""
-    side = lambda k: texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
+    side = lambda k: texts.select(F.col("row_id").alias(k), F.col("text").alias(f"text_{k}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select(
         "a", "b", "text_a", "text_b").mapInArrow(_verify_batches, "a long, b long")
 
@@ -182,72 +183,99 @@ def _may_be_similar(x: str, y: str) -> Column:
         differ <= (1 - SIMILARITY) / (1 + SIMILARITY) * (n_x + n_y) + 1e-6)
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id, class_id`` for every document; a class is named by its smallest document.
+def _numbered(docs: DataFrame, phases: Phases) -> DataFrame:
+    """``row_id, doc`` for every row, written, so that a row keeps its number."""
+    return phases.keep(docs.select(F.monotonically_increasing_id().alias("row_id"),
+                                   F.struct(*docs.columns).alias("doc")), "rows")
+
+
+def _classify(rows: DataFrame, phases: Phases) -> DataFrame:
+    """``row_id, doc_id, class_id, kept`` for every row of ``_numbered``.
 
     Texts with equal words form one class at once. Of the different texts in a bucket (those
     that share a sketch) each is compared with the one that has the most bucket mates. What then still lies in
     another component of the same bucket is compared with every member of the others that size
     and parity bits do not rule out, so no similar candidate pair is left out, and the members
     of one component are never all paired.
-
-    Null, empty and wordless texts are a class of their own each. Rows that repeat a
-    ``doc_id`` count as one document. An empty table gives no rows.
     """
-    phases = Phases(docs.sparkSession, "near_duplicates")
-    plain = docs.select("doc_id", text_or_empty())
+    plain = rows.select("row_id", "doc.doc_id", "doc.text").withColumn("text", text_or_empty())
     sketches = phases.keep(plain.mapInArrow(
-        _sketch_batches, "doc_id long, words_key binary, n_shingles long, sketches array<long>, parity array<long>"),
+        _sketch_batches, "row_id long, doc_id long, words_key binary, n_shingles long, "
+                         "sketches array<long>, parity array<long>"),
         "sketches")
     firsts = phases.keep(sketches.where("words_key IS NOT NULL").groupBy("words_key", "n_shingles")
-                         .agg(F.min("doc_id").alias("first_id")), "firsts")
-    distinct = sketches.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    members = distinct.select("doc_id", F.posexplode("sketches").alias("k", "value"))
+                         .agg(F.min("row_id").alias("first_row")), "firsts")
+    distinct = sketches.join(firsts.select(F.col("first_row").alias("row_id")), "row_id", "left_semi")
+    members = distinct.select("row_id", F.posexplode("sketches").alias("k", "value"))
     buckets = members.groupBy("k", "value").agg(F.count("*").alias("size")).where("size > 1")
     members = phases.keep(members.join(buckets, ["k", "value"]), "shared_sketches")
-    central = members.groupBy("doc_id").agg(F.sum("size").alias("mates"))
-    hubs = members.join(central, "doc_id").groupBy("k", "value").agg(
-        F.max_by("doc_id", F.struct("mates", "doc_id")).alias("hub"))
+    central = members.groupBy("row_id").agg(F.sum("size").alias("mates"))
+    hubs = members.join(central, "row_id").groupBy("k", "value").agg(
+        F.max_by("row_id", F.struct("mates", "row_id")).alias("hub"))
     members = phases.keep(members.drop("size").join(hubs, ["k", "value"]), "members")
 
-    texts = phases.keep(plain.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-                        .dropDuplicates(["doc_id"]), "texts")
-    stars = members.where("doc_id != hub").select(
-        F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
+    texts = phases.keep(plain.join(members.select("row_id").distinct(), "row_id", "left_semi")
+                        .select("row_id", "text"), "texts")
+    stars = members.where("row_id != hub").select(
+        F.greatest("row_id", "hub").alias("a"), F.least("row_id", "hub").alias("b")).distinct()
     linked = components(_similar(stars, texts), phases, "stars")
 
-    named = members.join(linked.withColumnRenamed("a", "doc_id"), "doc_id", "left").select(
-        "k", "value", "doc_id", "hub", F.coalesce("b", "doc_id").alias("part"))
+    named = members.join(linked.withColumnRenamed("a", "row_id"), "row_id", "left").select(
+        "k", "value", "row_id", "hub", F.coalesce("b", "row_id").alias("part"))
     parts = named.groupBy("k", "value", "part").agg(F.count("*").alias("n"))
     largest = parts.groupBy("k", "value").agg(
         F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("n_parts"))
     split = phases.keep(named.join(largest.where("n_parts > 1"), ["k", "value"]), "split_buckets")
-    sizes = distinct.select("doc_id", "n_shingles", "parity").dropDuplicates(["doc_id"])
-    named = phases.keep(split.join(sizes, "doc_id"), "split_members")
+    sizes = distinct.select("row_id", "n_shingles", "parity")
+    named = phases.keep(split.join(sizes, "row_id"), "split_members")
     x, y = named.where("part != largest").alias("x"), named.alias("y")
     rest = x.join(y, ["k", "value"]).where(
         (F.col("x.part") != F.col("y.part"))
-        & (F.col("x.doc_id") != F.col("x.hub")) & (F.col("y.doc_id") != F.col("y.hub"))
+        & (F.col("x.row_id") != F.col("x.hub")) & (F.col("y.row_id") != F.col("y.hub"))
         & _may_be_similar("x", "y")
-    ).select(F.greatest("x.doc_id", "y.doc_id").alias("a"),
-             F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
+    ).select(F.greatest("x.row_id", "y.row_id").alias("a"),
+             F.least("x.row_id", "y.row_id").alias("b")).distinct()
     rest = phases.keep(rest, "rest")
     linked = components(linked.unionAll(_similar(rest, texts)), phases, "all")
 
-    classes = firsts.join(linked.withColumnRenamed("a", "first_id"), "first_id", "left").select(
-        "words_key", "n_shingles", F.coalesce("b", "first_id").alias("class_id"))
-    return (sketches.select("doc_id", "words_key", "n_shingles")
-            .join(classes, ["words_key", "n_shingles"], "left")
-            .groupBy("doc_id").agg(F.coalesce(F.min("class_id"), "doc_id").alias("class_id")))
+    classes = firsts.join(linked.withColumnRenamed("a", "first_row"), "first_row", "left").select(
+        "words_key", "n_shingles", F.coalesce("b", "first_row").alias("part"))
+    # Wordless texts are alike only under the same doc_id.
+    placed = phases.keep(
+        sketches.select("row_id", "doc_id", "words_key", "n_shingles")
+        .join(classes, ["words_key", "n_shingles"], "left").select(
+            "row_id", "doc_id",
+            F.when(F.col("part").isNotNull(), "words").when(F.col("doc_id").isNotNull(), "document")
+            .otherwise("row").alias("kind"), F.coalesce("part", "doc_id", "row_id").alias("part")),
+        "placed")
+    heads = phases.keep(placed.groupBy("kind", "part").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("head")), "heads")
+    return placed.join(heads, ["kind", "part"]).select(
+        "row_id", "doc_id", F.col("head.doc_id").alias("class_id"),
+        (F.col("row_id") == F.col("head.row_id")).alias("kept"))
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """``doc_id, class_id`` for every row; a class is named by its smallest document.
+
+    Null, empty and wordless texts are a class of their own for each document. A ``doc_id`` that
+    repeats with different texts can be in several classes; a class without any ``doc_id`` has
+    no name. An empty table gives no rows.
+    """
+    phases = Phases(docs.sparkSession, "near_duplicates")
+    return _classify(_numbered(docs.select("doc_id", "text"), phases), phases).select(
+        "doc_id", "class_id")
 
 
 def keep_first_of_class(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate class, with the columns of ``docs``."""
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each near-duplicate class, with the columns of ``docs``."""
+    phases = Phases(docs.sparkSession, "near_duplicates")
+    rows = _numbered(docs, phases)
+    return rows.join(_classify(rows, phases).where("kept"), "row_id", "left_semi").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, and whether it is the one to keep."""
-    return near_duplicate_classes(read_table(spark, folder, "documents")).withColumn(
-        "kept", F.col("doc_id") == F.col("class_id"))
+    phases = Phases(spark, "near_duplicates")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return _classify(_numbered(docs, phases), phases).select("doc_id", "class_id", "kept")

@@ -45,3 +45,12 @@ def test_keeps_one_of_each_class(docs, no_docs):
     ids = {r.doc_id for r in kept.collect()}
     assert 1 in ids and not {2, 3} & ids and {4, 5, 6, 7, 8, 9, 10} <= ids
     assert N.near_duplicate_classes(no_docs).count() == 0
+
+
+def test_keeps_one_row_of_repeated_and_missing_ids(spark):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(40)) for word in ("a", "b", "c"))
+    rows = [(1, one), (1, one), (1, one), (1, two), (None, one), (None, three), (None, three),
+            (None, None), (2, ""), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(str, map(tuple, N.keep_first_of_class(docs).collect())))
+    assert kept == sorted(map(str, [(1, one), (1, two), (None, three), (None, None), (2, "")]))

@@ -68,26 +68,40 @@ def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.read.schema(schema).parquet(_rule_folder(ledger))
 
 
-def scan_versions(versions: DataFrame, ledger: str, key: str = "doc_id") -> DataFrame:
-    """``versions`` by ``key`` with the ``findings`` in each text.
+def _address(text: Column) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
-    ``ledger`` is a folder on shared storage; texts it knows under the current rules are not
-    scanned again, new ones are scanned once, however many rows hold them, and added. Null
-    texts count as empty. Of each new text one row is picked by its key before any text is
-    moved, so a text that many rows repeat does not gather in one task.
+
+def _scan_unseen(versions: DataFrame, ledger: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """Scan the texts that ``ledger`` does not know.
+
+    Returns the address of every row by ``key``, and the findings of every address with some.
     """
     spark = versions.sparkSession
-    texts = versions.select(key, text_or_empty())
-    phases = Phases(spark, "secret_scan")
-    blobs = phases.keep(texts.select(key, F.unhex(F.sha2("text", 256)).alias("blob")), "blobs")
-    unseen = blobs.groupBy("blob").agg(F.min(key).alias(key)).join(
-        _read_ledger(spark, ledger).select("blob"), "blob", "left_anti")
-    # A key that repeats with other texts is told apart by the address itself.
-    fresh = texts.join(unseen, key).where(F.unhex(F.sha2("text", 256)) == F.col("blob"))
+    texts = versions.select(key, text_or_empty()).withColumn("blob", _address(F.col("text")))
+    blobs = Phases(spark, "secret_scan").keep(texts.select(key, "blob"), "blobs")
+    unseen = blobs.groupBy("blob").agg(F.min(key).alias("picked")).join(
+        _read_ledger(spark, ledger).select("blob"), "blob", "left_anti").withColumnRenamed(
+        "blob", "unseen")
+    # Keys may be null or repeat with other texts, so the address is compared as well.
+    fresh = texts.join(unseen, F.col(key).eqNullSafe(F.col("picked"))
+                       & (F.col("blob") == F.col("unseen")))
     fresh.select("blob", "text").mapInArrow(
         _scan_batches, f"blob binary, findings {FINDINGS}").dropDuplicates(["blob"]).write.mode(
         "append").parquet(_rule_folder(ledger))
-    known = _read_ledger(spark, ledger).where(F.size("findings") > 0).select("blob", "findings")
+    return blobs, _read_ledger(spark, ledger).where(F.size("findings") > 0).select(
+        "blob", "findings")
+
+
+def scan_versions(versions: DataFrame, ledger: str, key: str = "doc_id") -> DataFrame:
+    """``versions`` by ``key`` with the ``findings`` in each text.
+
+    ``ledger`` is a folder on shared storage; texts it knows under the current rules are not
+    scanned again, new ones are scanned once, however many keys hold them, and added. Null
+    texts count as empty. Of each new text one key is picked before any text is moved, so a
+    text that many keys repeat does not gather in one task.
+    """
+    blobs, known = _scan_unseen(versions, ledger, key)
     return blobs.join(known, "blob", "left").select(key, F.coalesce(
         "findings", F.array().cast(FINDINGS)).alias("findings"))
 
@@ -113,9 +127,12 @@ def _masked(text: Column, findings: Column) -> Column:
 
 
 def mask_secrets(docs: DataFrame, ledger: str) -> DataFrame:
-    """``docs`` with every secret in its texts replaced by ``[SECRET]``; no row is dropped."""
-    found = scan_versions(docs, ledger).where(F.size("findings") > 0).dropDuplicates(["doc_id"])
-    masked = docs.join(found, "doc_id", "left")
+    """``docs`` with every secret in its texts replaced by ``[SECRET]``; no row is dropped.
+
+    Findings belong to a text, not to its ``doc_id``, which may be null or repeat.
+    """
+    _, found = _scan_unseen(docs, ledger, "doc_id")
+    masked = docs.join(found, _address(F.col("text")) == F.col("blob"), "left")
     return masked.withColumn("text", F.when(F.col("findings").isNull(), F.col("text")).otherwise(
         _masked(F.col("text"), F.col("findings")))).select(*docs.columns)
 

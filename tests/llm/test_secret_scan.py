@@ -31,3 +31,15 @@ def test_masking_keeps_every_row(spark, docs, no_docs):
     clean = S.mask_secrets(docs, Phases(spark, "test_ledger").folder)
     assert sorted(map(str, clean.collect())) == sorted(map(str, docs.collect()))
     assert S.mask_secrets(no_docs, Phases(spark, "test_ledger").folder).count() == 0
+
+
+def test_every_text_of_a_repeated_or_missing_id_is_masked(spark):
+    rows = [(1, f"a {KEY}"), (1, f"some more words, then {KEY}"), (1, "no secret in these words"),
+            (None, f"b {KEY}"), (None, "nothing"), (None, None)]
+    own = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = S.mask_secrets(own, Phases(spark, "test_ledger").folder).collect()
+    assert sorted(str((r.doc_id, r.text)) for r in masked) == sorted(
+        str((k, t and t.replace(KEY, "[SECRET]"))) for k, t in rows)
+    found = S.scan_versions(own, Phases(spark, "test_ledger").folder).collect()
+    assert sorted((r.doc_id or 0, len(r.findings)) for r in found) == [
+        (0, 0), (0, 0), (0, 1), (1, 0), (1, 1), (1, 1)]

@@ -11,16 +11,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabprep.llm.tables import text_or_empty
+from tabprep.llm.tables import Phases, text_or_empty
 from tabprep.sources.tables import read_table
 
 NO_LETTERS = r"[^\p{L}]+"
 LONGEST_GRAM = 5
-TRAINING_TEXTS = 5_000  # about so many labelled texts are used, picked evenly by hash
+TRAINING_TEXTS = 5_000  # of each language about so many labelled texts are used, picked by hash
 KNOWN_PARTS = 150_000  # the most frequent words, and as many n-grams, are kept
+OWN_PARTS = 50_000  # besides those, the most frequent ones of each language
 SLICE_BYTES = 8_000_000
 CACHED_WORDS = 300_000
 UNKNOWN = "und"
@@ -71,35 +72,47 @@ class LanguageModel:
 def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
     """A model from the ``text`` and ``lang`` of rows that have both.
 
+    Each language gives up to about ``texts`` texts, so a rare one is learnt from all it has.
     Words and n-grams are counted by Spark; only the most frequent ones reach the driver.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, texts / max(1, labelled.count()))
-    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sizes = labelled.groupBy("lang").count().collect()
+    if not sizes:
+        return LanguageModel([], {}, {})
+    shares = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, texts / n)])
+    picked = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
+                            < F.element_at(shares, F.col("lang")) * 1_000_000)
+    phases = Phases(labelled.sparkSession, "language_id")
     words = picked.select("lang", F.explode(F.split(F.lower("text"), NO_LETTERS)).alias("part")
                           ).where("part != ''").groupBy("lang", "part").agg(F.count("*").alias("n"))
+    words = phases.keep(words, "words")
     padded = F.concat(F.lit(" "), "part", F.lit(" "))
     sizes = F.sequence(F.lit(1), F.least(F.lit(LONGEST_GRAM), F.length(padded)))
     grams = words.select("lang", "n", F.explode(F.flatten(F.transform(sizes, lambda size: (
         F.transform(F.sequence(F.lit(1), F.length(padded) - size + 1),
-                    lambda at: F.substring(padded, at, size)))))).alias("part"))
+                    lambda at: F.substring(padded, at, size)))))).alias("part")).groupBy("lang", "part").agg(F.sum("n").alias("n"))
+    grams = phases.keep(grams, "grams")
 
-    def logs(counts: DataFrame, languages: list[str] | None) -> tuple[list[str], dict]:
+    languages = sorted(row.lang for row in words.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModel([], {}, {})
+
+    def logs(counts: DataFrame, name: str) -> dict[str, np.ndarray]:
         totals = dict(counts.groupBy("lang").agg(F.sum("n")).collect())
-        languages = languages or sorted(totals)
-        if not languages:
-            return [], {}
         size = np.array([totals[lang] for lang in languages], float)
         each = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}")
                 for i, lang in enumerate(languages)]
-        rows = counts.groupBy("part").agg(F.sum("n").alias("n"), *each).orderBy(
-            F.desc("n"), "part").limit(KNOWN_PARTS).collect()
-        return languages, {row[0]: np.log((np.array(row[2:], float) + 0.5) / size).astype(
-            np.float32) for row in rows}
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "part"))
+        parts = phases.keep(counts.withColumn("place", place).groupBy("part").agg(
+            F.sum("n").alias("n"), F.min("place").alias("place"), *each), name)
+        kept = parts.orderBy(F.desc("n"), "part").limit(KNOWN_PARTS).unionAll(
+            parts.where(F.col("place") <= OWN_PARTS)).drop("n", "place").distinct().toArrow()
+        values = np.column_stack([column.to_numpy() for column in kept.columns[1:]])
+        return dict(zip(kept.column("part").to_pylist(),
+                        np.log((values + 0.5) / size).astype(np.float32)))
 
-    languages, known = logs(words, None)
     # Lengths of n-grams share one table, so their logarithms compare only within a length.
-    return LanguageModel(languages, known, logs(grams, languages)[1])
+    return LanguageModel(languages, logs(words, "known_words"), logs(grams, "known_grams"))
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -48,6 +48,15 @@ def test_held_out_languages(spark):
     assert {x.lang_pred for x in L.predict(odd, L.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learnt(spark, monkeypatch):
+    monkeypatch.setattr(L, "KNOWN_PARTS", 5)
+    rows = [(i, "the other thing on the river", "aa") for i in range(2000)]
+    rows += [(i, "eau que nation", "bb") for i in range(2000, 2003)]
+    model = L.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 20)
+    new = spark.createDataFrame([(1, "que eau"), (2, "the river")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in L.predict(new, model).collect()} == {1: "bb", 2: "aa"}
+
+
 def test_licence_notices(spark, docs):
     model = N.train(docs)
     rows = [(1, "Intro.\nThis library is released under the Apache License, version 2.0, see the file."),

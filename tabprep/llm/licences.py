@@ -1,13 +1,15 @@
 """Find licence notices in texts and name their licence family.
 
 A multinomial logistic regression over hashed word pairs and single words is trained on short
-public notices of each family and on other sentences, which form the unknown class. A
-paragraph gets a family only if its probability is above what held-out unknown paragraphs
-reach, and if its words confirm one of the family's notices.
+public notices of each family and on other sentences, which form the unknown class. Lines, and
+runs of lines over which a notice may be wrapped, get a family only if its probability is above
+what held-out unknown paragraphs reach, and if their words confirm one of the family's notices.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.tables import text_or_empty
+from tabprep.llm.tables import let, text_or_empty
 from tabprep.sources.tables import read_table
 
 UNKNOWN = "unknown"
@@ -66,10 +68,28 @@ OTHER = [
     "They studied the source of the river.", "The software on this machine is old.",
     "Which license should a small project choose?", "The committee issued a license to trade.",
 ]
-# Every notice above holds one of these; a paragraph without any is not looked at further.
-SIGNS = r"(?i)licen[cs]|copyright|permission|redistribut|public domain|rights reserved"
 MOST_NEGATIVES = 5_000  # paragraphs of the corpus used as further unknown examples, at most
 LEAST_WORDS_SHARED = 0.6
+WRAPPED_LINES = 8  # enough for the longest notice above at three words a line
+COMMON = set("0 a and any are by for in is it may of or that the this to under use with you".split())
+
+
+def _signs() -> str:
+    """A pattern that any text confirming a notice matches.
+
+    Of each notice it has so many words, rare ones first, that a text without them shares too few.
+    """
+    signs = set()
+    for notice in (text for texts in NOTICES.values() for text in texts):
+        words = set(re.findall(r"[^\W_]+", re.sub(r"\d+", "0", notice.lower())))
+        least = math.ceil(LEAST_WORDS_SHARED * len(words) - 1e-9)
+        signs |= set(sorted(words, key=lambda word: (word in COMMON, -len(word), word))[
+            :len(words) - least + 1])
+    names = "|".join(sorted(signs)).replace("0", r"\p{N}+")
+    return rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{names})(?![\p{{L}}\p{{N}}])"
+
+
+SIGNS = _signs()
 
 
 def _words(paragraph: Column) -> Column:
@@ -122,25 +142,53 @@ def train(docs: DataFrame, most_negatives: int = MOST_NEGATIVES) -> LicenceModel
     return LicenceModel(fitted, named.labels, max(0.5, highest or 0.0))
 
 
+def _line_runs(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, line, n_lines, notice``: every line, and every run of lines without a blank."""
+    lines = F.split("text", "\n")
+    runs = F.flatten(F.transform(F.col("lines"), lambda _, at: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(WRAPPED_LINES), F.size("lines") - at)),
+        lambda n: F.struct(at.alias("line"), n.alias("n_lines"),
+                           F.array_join(F.slice("lines", at + 1, n), "\n").alias("notice")))))
+    return docs.select("doc_id", text_or_empty()).where(F.col("text").rlike(SIGNS)).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", lines.alias("lines")).select(
+        "row", "doc_id", F.inline(runs)).where(
+        F.col("notice").rlike(SIGNS) & ~F.col("notice").rlike(r"(?:^|\n)\s*(?:\n|$)"))
+
+
+def _best_apart(found: Column) -> Column:
+    """Of runs that share a line only the best confirmed one, or else the shortest."""
+    ranked = F.array_sort(F.transform(found, lambda f: F.struct(
+        (-f["shared_words"]).alias("rank"), f["n_lines"], f["line"], f["family"], f["probability"],
+        f["shared_words"], f["notice"])))
+    apart = lambda f, kept: ~F.exists(kept, lambda k: (f["line"] < k["line"] + k["n_lines"])
+                                      & (k["line"] < f["line"] + f["n_lines"]))
+    return F.aggregate(ranked, F.filter(ranked, lambda f: F.lit(False)), lambda kept, f: F.when(
+        apart(f, kept), F.concat(kept, F.array(f))).otherwise(kept))
+
+
 def find_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """``doc_id, line, family, probability, shared_words, notice`` for every notice found.
 
-    Lines are numbered from 0. Null and empty texts, and texts without notices, give no rows;
-    repeated documents give repeated rows.
+    ``line`` is the notice's first line, from 0. Null and empty texts, and texts without notices,
+    give no rows; repeated documents give repeated rows.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split(text_or_empty(), "\n")).alias(
-        "line", "notice")).where(F.col("notice").rlike(SIGNS)).withColumn(
-        "words", _words(F.col("notice")))
     templates = F.array(*[F.struct(F.lit(family).alias("family"), _words(F.lit(text)).alias("words"))
                           for family, texts in NOTICES.items() for text in texts])
-    shared = F.array_max(F.transform(
+    share = lambda t, words: (F.size(F.array_intersect(t["words"], words))
+                              / F.size(F.array_distinct(t["words"])))
+    runs = _line_runs(docs).where(let(_words(F.col("notice")), lambda words: F.exists(
+        templates, lambda t: share(t, words) >= LEAST_WORDS_SHARED))).withColumn(
+        "words", _words(F.col("notice")))
+    shared = let(F.col("words"), lambda words: F.array_max(F.transform(
         F.filter(templates, lambda t: t["family"] == F.col("best.family")),
-        lambda t: F.size(F.array_intersect(t["words"], F.col("words")))
-        / F.size(F.array_distinct(t["words"]))))
-    return _score(model.fitted, lines, model.families).where(
+        lambda t: share(t, words))))
+    found = _score(model.fitted, runs, model.families).where(
         F.col("best.probability") >= model.threshold).withColumn("shared_words", shared).where(
-        F.col("shared_words") >= LEAST_WORDS_SHARED).select(
-        "doc_id", "line", "best.family", "best.probability", "shared_words", "notice")
+        F.col("shared_words") >= LEAST_WORDS_SHARED)
+    return found.groupBy("row", "doc_id").agg(F.collect_list(F.struct(
+        "line", "n_lines", "best.family", "best.probability", "shared_words", "notice")).alias(
+        "found")).select("doc_id", F.inline(_best_apart(F.col("found")))).select(
+        "doc_id", "line", "family", "probability", "shared_words", "notice")
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,3 +66,13 @@ def test_licence_notices(spark, docs):
     got = {(r.doc_id, r.line, r.family) for r in N.find_notices(new, model).collect()}
     assert got == {(1, 1, "apache"), (2, 0, "gpl"), (6, 0, "mit")}
     assert N.find_notices(docs, model).count() == 0
+
+
+def test_wrapped_and_short_licence_notices(spark, docs):
+    rows = [(1, "Some words first.\n# Redistribution and use in source and binary forms, with or without\n"
+                "# modification, are permitted provided that the following conditions are\n# met:\n\nEnd."),
+            (2, "Distributed under the GNU GPL v3"), (3, "CC BY-SA 4.0"),
+            (4, "Released under the MIT License.\nSPDX-License-Identifier: MIT")]
+    new = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.line, r.family) for r in N.find_notices(new, N.train(docs)).collect())
+    assert got == [(1, 1, "bsd"), (2, 0, "gpl"), (3, 0, "cc-by-sa"), (4, 0, "mit"), (4, 1, "mit")]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.tables import text_or_empty
+from tabprep.llm.text_batches import slices, text_bytes, texts_of
 from tabprep.sources.tables import read_table
 
 # In the order prefix, suffix, middle; all of one length, starting with "<" and ending with ">".
@@ -23,19 +24,6 @@ MARKERS = (b"<P>", b"<S>", b"<M>")
 MARK = len(MARKERS[0])
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 SEED = 7
-SLICE_BYTES = 4_000_000
-
-
-def _bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and where each text begins and the last one ends."""
-    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:][:len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
-    return data, bounds.astype(np.int64) - bounds[0]
-
-
-def _texts(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
-    return pa.LargeStringArray.from_buffers(
-        len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).cast(pa.string())
 
 
 def _markers(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +57,7 @@ def _line_cuts(data: np.ndarray, bounds: np.ndarray, draws: list[np.ndarray]):
 
 def _rearrange(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = batch.column("text")
-    data, bounds = _bytes(texts)
+    data, bounds = text_bytes(texts)
     begins, ends = bounds[:-1], bounds[1:]
     draws = [batch.column(f"cut_{k}").to_numpy() for k in (1, 2)]
     lines, (first, second) = _line_cuts(data, bounds, draws)
@@ -93,7 +81,7 @@ def _rearrange(batch: pa.RecordBatch) -> pa.RecordBatch:
     chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
     forms = np.where(plain, PLAIN, np.where(suffix_first, SUFFIX_FIRST, PREFIX_FIRST))
     return pa.RecordBatch.from_arrays([
-        batch.column("doc_id"), _texts(out, new_bounds), pa.array(forms.tolist(), pa.string()),
+        batch.column("doc_id"), texts_of(out, new_bounds), pa.array(forms.tolist(), pa.string()),
         pa.array(lines, pa.int64()), pa.array(chars[first] - chars[begins], pa.int64(), mask=plain),
         pa.array(chars[second] - chars[first], pa.int64(), mask=plain)],
         names=["doc_id", "text", "form", "n_lines", "prefix_chars", "middle_chars"])
@@ -101,7 +89,7 @@ def _rearrange(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _restore(texts: pa.StringArray, forms: pa.StringArray) -> pa.StringArray:
     """The original texts, gathered from the rearranged ones by their markers and forms."""
-    data, bounds = _bytes(texts)
+    data, bounds = text_bytes(texts)
     begins, ends = bounds[:-1], bounds[1:]
     moved = pc.not_equal(forms, PLAIN).to_numpy(zero_copy_only=False)
     at, owner = _markers(data, bounds)
@@ -117,17 +105,7 @@ def _restore(texts: pa.StringArray, forms: pa.StringArray) -> pa.StringArray:
     length[moved] = np.take_along_axis(sizes, order, 1)
     part_ends = np.cumsum(length)
     places = _places(part_ends - length.ravel(), source.ravel(), int(part_ends[-1]))
-    return _texts(data[places], np.r_[0, part_ends[2::3]])
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parts of the batches of about ``SLICE_BYTES`` of text, or one longer text."""
-    for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy().astype(np.int64))
-        cuts = np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1
-        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-            if a < b:
-                yield batch.slice(a, b - a)
+    return texts_of(data[places], np.r_[0, part_ends[2::3]])
 
 
 def fill_in_middle(docs: DataFrame, moved_percent: int = 100, suffix_first_percent: int = 50,
@@ -149,7 +127,7 @@ def fill_in_middle(docs: DataFrame, moved_percent: int = 100, suffix_first_perce
         (draw(2) % 100 >= moved_percent).alias("left_plain"),
         (draw(3) % 100 < suffix_first_percent).alias("suffix_first"))
     return drawn.mapInArrow(
-        lambda batches: map(_rearrange, _slices(batches)),
+        lambda batches: map(_rearrange, slices(batches)),
         "doc_id long, text string, form string, n_lines long, prefix_chars long, middle_chars long")
 
 
@@ -161,7 +139,7 @@ def restore_texts(rearranged: DataFrame) -> DataFrame:
     rest = rearranged.drop("restored")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
+        for part in slices(batches):
             restored = _restore(part.column("text"), part.column("form"))
             yield pa.RecordBatch.from_arrays([*part.columns, restored],
                                              names=[*part.schema.names, "restored"])

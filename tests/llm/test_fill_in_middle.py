@@ -4,6 +4,7 @@ import re
 from hashlib import sha256
 
 from tabprep.llm import fill_in_middle as M
+from tabprep.llm import text_batches
 
 
 def plainly(doc_id, text, seed=7, moved=100, suffix_first=50):
@@ -29,7 +30,7 @@ def made_up_rows():
 
 
 def test_rearranged_texts_and_their_way_back(spark, docs, monkeypatch):
-    monkeypatch.setattr(M, "SLICE_BYTES", 500)
+    monkeypatch.setattr(text_batches, "SLICE_BYTES", 500)
     rows = made_up_rows() + [(r.doc_id, r.text) for r in docs.collect()]
     table = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, restored string")
     for options in ({}, {"moved_percent": 60, "suffix_first_percent": 10, "seed": 3}):

@@ -115,18 +115,20 @@ class FactorisationMachine:
 
         Parameters are shrunk the more, the fewer texts there are to learn from.
         """
+        if not len(labels):
+            return self
         parameters = [self.bias, self.weights, self.vectors]
         means, squares = ([np.zeros_like(p) for p in parameters] for _ in range(2))
         for step in range(1, STEPS + 1):
             odds, summed = self._sums(x)
-            error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels) / max(1, len(labels))
+            error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels) / len(labels)
             pull = error[x.owner] * x.value
             back = lambda each: np.bincount(x.place, each, len(self.weights))
             slopes = [error.sum(keepdims=True), back(pull), np.array([
                 back(pull * (own[x.owner] - vector[x.place] * x.value))
                 for own, vector in zip(summed, self.vectors)])]
             for parameter, slope, mean, square in zip(parameters, slopes, means, squares):
-                slope += parameter / max(1, len(labels))
+                slope += parameter / len(labels)
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope * slope - square)
                 parameter -= STEP_SIZE * mean / (1 - 0.9 ** step) / (
@@ -147,7 +149,7 @@ def _batch_features(part: pa.RecordBatch) -> Features:
 def train(labelled: DataFrame, metadata: list[str], texts: int = TRAINING_TEXTS) -> FactorisationMachine:
     """A model from the ``text``, 0/1 ``label`` and numeric ``metadata`` columns of rows with a label.
 
-    Up to about ``texts`` rows are used. Without any the model scores every text 0.5.
+    Up to about ``texts`` rows are used. Without any the model scores every text near 0.5.
     """
     rows = labelled.where("label IS NOT NULL")
     share = texts / max(1, rows.count())

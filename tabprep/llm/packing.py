@@ -250,9 +250,15 @@ def pack(pieces: DataFrame, phases: Phases, capacity: int = CAPACITY) -> DataFra
 
 
 def pack_documents(docs: DataFrame, tokenizer_folder: str, capacity: int = CAPACITY) -> DataFrame:
-    """Every piece of every document with its token ids and its place in a sequence."""
-    return pack(document_pieces(docs, tokenizer_folder, capacity),
-                Phases(docs.sparkSession, "packing"), capacity)
+    """Every piece of every document with its token ids and its place in a sequence.
+
+    Only lengths go through the packing; the token ids are joined to their places once.
+    """
+    phases = Phases(docs.sparkSession, "packing")
+    pieces = phases.keep(document_pieces(docs, tokenizer_folder, capacity).withColumn(
+        "row_id", F.monotonically_increasing_id()), "token_ids")
+    places = pack(pieces.select("row_id", "doc_id", "piece", "length"), phases, capacity)
+    return pieces.join(places.select("row_id", "sequence_id", "offset"), "row_id").drop("row_id")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

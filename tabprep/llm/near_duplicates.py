@@ -189,6 +189,20 @@ def _numbered(docs: DataFrame, phases: Phases) -> DataFrame:
                                    F.struct(*docs.columns).alias("doc")), "rows")
 
 
+def _rows_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``row_id`` occurs in ``wanted``.
+
+    The wanted ids are joined as bitmaps of 32,768 ids each, which stay small enough for a
+    broadcast much longer than the ids, so the texts need no shuffle.
+    """
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number("row_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("row_id")).alias("bits"))
+    bit = F.bitmap_bit_position("row_id").cast("int")
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return rows.withColumns({"bucket": F.bitmap_bucket_number("row_id"), "bit": bit}).join(
+        bitmaps, "bucket").where(F.getbit(byte, F.col("bit") % 8) == 1).select(*rows.columns)
+
+
 def _classify(rows: DataFrame, phases: Phases) -> DataFrame:
     """``row_id, doc_id, class_id, kept`` for every row of ``_numbered``.
 
@@ -214,8 +228,7 @@ def _classify(rows: DataFrame, phases: Phases) -> DataFrame:
         F.max_by("row_id", F.struct("mates", "row_id")).alias("hub"))
     members = phases.keep(members.drop("size").join(hubs, ["k", "value"]), "members")
 
-    texts = phases.keep(plain.join(members.select("row_id").distinct(), "row_id", "left_semi")
-                        .select("row_id", "text"), "texts")
+    texts = phases.keep(_rows_in(plain.select("row_id", "text"), members), "texts")
     stars = members.where("row_id != hub").select(
         F.greatest("row_id", "hub").alias("a"), F.least("row_id", "hub").alias("b")).distinct()
     linked = components(_similar(stars, texts), phases, "stars")

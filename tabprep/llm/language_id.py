@@ -23,16 +23,20 @@ TRAINING_TEXTS = 5_000  # of each language about so many labelled texts are used
 KNOWN_PARTS = 150_000  # the most frequent words, and as many n-grams, are kept
 OWN_PARTS = 50_000  # besides those, the most frequent ones of each language
 SLICE_BYTES = 8_000_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000  # scores of so many unseen words are remembered between calls
 UNKNOWN = "und"
 
 
 class LanguageModel:
-    """Log frequencies per language of frequent words and n-grams."""
+    """Log frequencies per language of frequent words and n-grams.
 
-    def __init__(self, languages: list[str], words: dict[str, np.ndarray],
-                 grams: dict[str, np.ndarray]):
-        self.languages, self.words, self.grams = languages, words, grams
+    ``words`` and ``grams`` tell the row of each in its table of log frequencies.
+    """
+
+    def __init__(self, languages: list[str], words: dict[str, int], word_logs: np.ndarray,
+                 grams: dict[str, int], gram_logs: np.ndarray):
+        self.languages = languages
+        self.words, self.word_logs, self.grams, self.gram_logs = words, word_logs, grams, gram_logs
         self._cache: dict[str, np.ndarray] = {}
 
     def __getstate__(self) -> dict:
@@ -41,13 +45,13 @@ class LanguageModel:
     def word_scores(self, word: str) -> np.ndarray:
         known = self.words.get(word)
         if known is not None:
-            return known
+            return self.word_logs[known]
         padded = f" {word} "
         for size in range(min(LONGEST_GRAM, len(padded)), 0, -1):
             found = [g for i in range(len(padded) - size + 1)
                      if (g := self.grams.get(padded[i:i + size])) is not None]
             if found:
-                return sum(found) / len(found)
+                return self.gram_logs[found].mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
 
     def scores(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +65,9 @@ class LanguageModel:
             if word:
                 score = self._cache.get(word)
                 if score is None:
-                    score = self._cache[word] = self.word_scores(word)
+                    score = self.word_scores(word)
+                    if word not in self.words:
+                        self._cache[word] = score
                 own[i] = score
         codes, starts = words.indices.to_numpy(), lists.offsets.to_numpy()[:-1]
         real = pc.not_equal(words.dictionary, "").to_numpy(zero_copy_only=False)
@@ -78,7 +84,7 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], {}, np.empty((0, 0)), {}, np.empty((0, 0)))
     shares = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, texts / n)])
     picked = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
                             < F.element_at(shares, F.col("lang")) * 1_000_000)
@@ -95,9 +101,9 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
 
     languages = sorted(row.lang for row in words.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], {}, np.empty((0, 0)), {}, np.empty((0, 0)))
 
-    def logs(counts: DataFrame, name: str) -> dict[str, np.ndarray]:
+    def logs(counts: DataFrame, name: str) -> tuple[dict[str, int], np.ndarray]:
         totals = dict(counts.groupBy("lang").agg(F.sum("n")).collect())
         size = np.array([totals[lang] for lang in languages], float)
         each = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}")
@@ -108,11 +114,11 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
         kept = parts.orderBy(F.desc("n"), "part").limit(KNOWN_PARTS).unionAll(
             parts.where(F.col("place") <= OWN_PARTS)).drop("n", "place").distinct().toArrow()
         values = np.column_stack([column.to_numpy() for column in kept.columns[1:]])
-        return dict(zip(kept.column("part").to_pylist(),
-                        np.log((values + 0.5) / size).astype(np.float32)))
+        rows = {part: row for row, part in enumerate(kept.column("part").to_pylist())}
+        return rows, np.log((values + 0.5) / size).astype(np.float32)
 
     # Lengths of n-grams share one table, so their logarithms compare only within a length.
-    return LanguageModel(languages, logs(words, "known_words"), logs(grams, "known_grams"))
+    return LanguageModel(languages, *logs(words, "known_words"), *logs(grams, "known_grams"))
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -21,6 +21,16 @@ def incremental_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return tables.current.read()
 
 
+def stream_current_snapshot_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-version table kept by stream batches, after every month was rewritten into
+    as few files as its size allows and what they replace was removed."""
+    current = run_upsert(spark, table_path(folder, "village_reports"),
+                         run_folder(spark, "compacted_reports")).current
+    current.compact()
+    current.remove_superseded()
+    return current.read()
+
+
 def stream_daily_province_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily reports, cases and deaths per province over current versions, revised as
     corrections and late reports stream in."""

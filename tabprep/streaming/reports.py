@@ -5,7 +5,8 @@ The report table is read with ``readStream`` and its declared schema, so new fil
 land in its folder are picked up in order. Every job runs with a checkpoint folder
 below the session's shared folder; stopping and starting it again with the same
 checkpoint and target resumes where it stopped. Results go to ``SlicedTable`` targets
-sliced by calendar month, so a batch rewrites only the months it touches.
+sliced by calendar month: current versions are appended and merged when read or compacted,
+totals are replaced for the months that a batch touches.
 
 Laws the jobs keep: the final tables equal the same rule applied to the whole table at
 once, whatever the batch boundaries, and a restart neither loses nor double counts a
@@ -118,13 +119,19 @@ def quality_counts(flags: DataFrame) -> DataFrame:
 
 
 class ReportTables:
-    """The targets of the report streams below one root folder."""
+    """The targets of the report streams below one root folder.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    With ``compact_every`` current versions are compacted after every so many batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 compact_every: int | None = None):
         self.spark = spark
         self.root = root
+        self.compact_every = compact_every
         self.current = SlicedTable(spark, os.path.join(root, "current"),
-                                   current_schema(schema), month_of("report_date"))
+                                   current_schema(schema), month_of("report_date"),
+                                   REPORT_KEY, VERSION_ORDER)
         self.totals = SlicedTable(spark, os.path.join(root, "province_totals"),
                                   TOTALS_SCHEMA, month_of("report_date"))
         self.quality = SlicedTable(spark, os.path.join(root, "quality"),
@@ -133,20 +140,13 @@ class ReportTables:
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of raw rows into the current-version table, then refresh the
         province totals of the months it touched."""
-        schema = self.current.schema
-        incoming = latest_per_key(_keyed(batch, schema), REPORT_KEY, VERSION_ORDER)
-        incoming = incoming.persist()
-        try:
-            months = touched_slices(incoming, self.current.slice_of)
-            if not months:
-                return
-            merged = latest_per_key(self.current.read(months).unionByName(incoming),
-                                    REPORT_KEY, VERSION_ORDER)
-            self.current.commit(batch_id, merged, months)
-            totals = province_totals(self.current.read(months))
-            self.totals.commit(batch_id, totals, months)
-        finally:
-            incoming.unpersist()
+        incoming = latest_per_key(_keyed(batch, self.current.schema), REPORT_KEY, VERSION_ORDER)
+        self.current.append(batch_id, incoming)
+        months = touched_slices(batch, self.current.slice_of)
+        self.totals.commit(batch_id, province_totals(self.current.read(months)), months)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.current.compact()
+            self.current.remove_superseded()
 
     def update_quality(self, updated: DataFrame, batch_id: int) -> None:
         """Store the running counts of the load days a batch changed."""
@@ -163,9 +163,10 @@ class ReportTables:
 
 
 def run_upsert(spark: SparkSession, source: str, root: str,
-               max_files_per_trigger: int | None = None) -> ReportTables:
+               max_files_per_trigger: int | None = None,
+               compact_every: int | None = None) -> ReportTables:
     """Read ``source`` as a stream until its files are consumed, upserting every batch."""
-    tables = ReportTables(spark, root, source_schema(spark, source))
+    tables = ReportTables(spark, root, source_schema(spark, source), compact_every)
     query = (report_stream(spark, source, max_files_per_trigger).writeStream
              .foreachBatch(tables.upsert)
              .option("checkpointLocation", os.path.join(root, "_checkpoint_upsert"))

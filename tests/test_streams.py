@@ -22,11 +22,13 @@ SQL_DIR = os.path.join(os.path.dirname(streams.__file__), "sql")
 
 
 def sql_of(name):
+    name = {"stream_current_snapshot_compaction": "incremental_report_upsert"}.get(name, name)
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         return f.read()
 
 
-@pytest.mark.parametrize("name", ["incremental_report_upsert", "stream_daily_province_totals",
+@pytest.mark.parametrize("name", ["incremental_report_upsert", "stream_current_snapshot_compaction",
+                                  "stream_daily_province_totals",
                                   "stream_quality_monitor"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_stream_matches_reference_sql(spark, name, scale):
@@ -67,6 +69,11 @@ def _write_chunks(table, folder, parts):
     return paths
 
 
+def _files(table):
+    """Data files of a sliced table below its slices."""
+    return [os.path.join(d, f) for d, _, names in os.walk(table.data_dir) for f in names if f.endswith(".parquet")]
+
+
 def _duck(sql, files):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW village_reports AS SELECT * FROM read_parquet({files!r})")
@@ -147,7 +154,8 @@ def test_slices_without_rows_are_dropped_and_lost_ones_raise(spark, tmp_path):
     rows = spark.createDataFrame([(202001,), (202002,)], schema)
     table.commit(0, rows, [202001, 202002])
     table.commit(1, rows.where("month > 202002"), [202001])
-    assert table.manifest() == (1, {202002: 0})
+    last, parts = table.manifest()
+    assert last == 1 and list(parts) == [202002] and parts[202002][0].startswith("batch-0-")
     assert [r.month for r in table.read().collect()] == [202002]
 
     class Lost(SlicedTable):
@@ -155,3 +163,111 @@ def test_slices_without_rows_are_dropped_and_lost_ones_raise(spark, tmp_path):
 
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         Lost(spark, table.root, schema, table.slice_of).read()
+
+
+# ---------------------------------------------------------------- compaction
+
+SCHEMA = T.StructType([T.StructField("month", T.LongType()), T.StructField("id", T.LongType()),
+                       T.StructField("version", T.LongType())])
+
+
+def _keyed_table(spark, root, kind=SlicedTable):
+    return kind(spark, str(root), SCHEMA, lambda df: df["month"], ["month", "id"], ["version"])
+
+
+def _fill(spark, table, batches=4):
+    """Batches that each revise some rows and bring new ones; the rows that should result."""
+    latest = {}
+    for b in range(batches):
+        rows = [(m, i, 10 * b + (i + b) % 3) for m in (1, 2) for i in range(5 * b, 5 * b + 20)]
+        table.append(b, spark.createDataFrame(rows, SCHEMA).repartition(3))
+        for m, i, v in rows:
+            latest[m, i] = max(v, latest.get((m, i), -1))
+    return sorted((m, i, v) for (m, i), v in latest.items())
+
+
+def _rows(frame):
+    return sorted(map(tuple, frame.collect()))
+
+
+def test_compaction_keeps_rows_and_leaves_one_file_per_slice(spark, tmp_path):
+    table = _keyed_table(spark, tmp_path / "t")
+    wanted = _fill(spark, table)
+    assert _rows(table.read()) == wanted and len(_files(table)) > 8
+    assert sorted(table.compact()) == [1, 2]
+    assert table.remove_superseded() == 8
+    assert _rows(table.read()) == wanted and len(_files(table)) == 2
+    files = _files(table)
+    assert table.compact() == [] and table.remove_superseded() == 0 and _files(table) == files
+    table.append(3, spark.createDataFrame([(1, 0, 99)], SCHEMA))  # delivered again
+    assert _rows(table.read()) == wanted
+    table.append(4, spark.createDataFrame([(1, 0, 99), (3, 1, 1)], SCHEMA))
+    assert _rows(table.read()) == sorted([r for r in wanted if r[:2] != (1, 0)] + [(1, 0, 99), (3, 1, 1)])
+
+
+def test_a_readers_files_stay_until_it_ends(spark, tmp_path):
+    table = _keyed_table(spark, tmp_path / "t")
+    wanted = _fill(spark, table)
+    with table.reading() as frame:
+        table.compact()
+        table.append(9, spark.createDataFrame([(1, 0, 99)], SCHEMA))
+        assert table.remove_superseded() == 0
+        assert _rows(frame) == wanted
+    assert table.remove_superseded() == 8
+
+
+def test_an_interrupted_compaction_changes_nothing(spark, tmp_path):
+    class Interrupted(SlicedTable):
+        def _commit(self, change):
+            raise KeyboardInterrupt
+
+    table = _keyed_table(spark, tmp_path / "t")
+    wanted = _fill(spark, table)
+    with pytest.raises(KeyboardInterrupt):
+        _keyed_table(spark, tmp_path / "t", Interrupted).compact()
+    assert _rows(table.read()) == wanted
+    assert sorted(table.compact()) == [1, 2] and _rows(table.read()) == wanted
+    table.remove_superseded()
+    assert len(table.superseded()) == 2  # what the interrupted run wrote is not this one's to delete
+
+
+def test_concurrent_writers_lose_nothing(spark, tmp_path):
+    """While one compaction writes, a batch arrives and another compaction finishes first."""
+    other = _keyed_table(spark, tmp_path / "t")
+    wanted = _fill(spark, other)
+
+    class Slow(SlicedTable):
+        meanwhile = []
+
+        def _write(self, content, part):
+            written = super()._write(content, part)
+            while self.meanwhile:
+                self.meanwhile.pop()()
+            return written
+
+    slow = _keyed_table(spark, tmp_path / "t", Slow)
+    slow.meanwhile.append(lambda: other.append(4, spark.createDataFrame([(2, 0, 99)], SCHEMA)))
+    assert sorted(slow.compact()) == [1, 2]
+    wanted = sorted([r for r in wanted if r[:2] != (2, 0)] + [(2, 0, 99)])
+    assert _rows(other.read()) == wanted
+    slow.meanwhile.append(other.compact)
+    assert slow.compact() == [] and _rows(slow.read()) == wanted
+    slow.remove_superseded()
+    other.remove_superseded()
+    assert _rows(slow.read()) == wanted and len(_files(slow)) == 2
+
+
+@pytest.mark.parametrize("per_batch, compact_every", [(1, 1), (1, 3), (4, 1)])
+def test_compaction_between_batches_and_restarts(spark, tmp_path, per_batch, compact_every):
+    table = _report_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    staging, source = tmp_path / "staging", tmp_path / "reports"
+    staging.mkdir()
+    source.mkdir()
+    chunks = _write_chunks(table, str(staging), 6)
+    for arrived in (chunks[:3], chunks[3:]):
+        for p in arrived:
+            os.link(p, source / os.path.basename(p))
+        tables = run_upsert(spark, str(source), str(tmp_path / "target"), per_batch, compact_every)
+        tables.current.compact()
+    compare_rows(tables.current.read(), _duck(sql_of("incremental_report_upsert"), chunks))
+    compare_rows(tables.totals.read(), _duck(sql_of("stream_daily_province_totals"), chunks))

@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from tabprep.plans import surveillance, village, village_jobs
+from tabprep.plans import monthly, surveillance, village, village_jobs
 from tests.oracle import compare
 
 SQL_DIR = Path(village.__file__).parent / "sql"
-MODULES = [village, village_jobs, surveillance]
+MODULES = [village, village_jobs, surveillance, monthly]
 JOBS = {p.stem: getattr(m, p.stem) for p in SQL_DIR.glob("*.sql") for m in MODULES
         if hasattr(m, p.stem)}
 

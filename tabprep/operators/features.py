@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,17 +176,42 @@ def label_encode(df: DataFrame, cols, in_place: bool = False, suffix: str = "_en
     return out
 
 
+def text_levels(df: DataFrame, cols, max_levels: int = 10) -> dict[str, list[str]]:
+    """The sorted non-null values of each text column that has at most ``max_levels`` of them.
+
+    One pass for all columns. A task passes on at most one value more than that per column, which
+    is enough to rule the column out.
+    """
+    cols = [c for c in cols if c in df.columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: list[set[str]] = [set() for _ in cols]
+        for batch in batches:
+            for own, values in zip(seen, batch.columns):
+                if len(own) <= max_levels:
+                    own.update(islice((v for v in pc.unique(values).to_pylist() if v is not None and v not in own),
+                                      max_levels + 1 - len(own)))
+        rows = [(k, value) for k, own in enumerate(seen) for value in own]
+        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int32()),
+                                          pa.array([v for _, v in rows], pa.string())], names=["k", "value"])
+
+    numbered = Window.partitionBy("k").orderBy("value")
+    found = (df.select(*[col(c).alias(f"c{k}") for k, c in enumerate(cols)]).mapInArrow(run, "k int, value string")
+             .distinct().withColumn("place", F.row_number().over(numbered))
+             .where(F.col("place") <= max_levels + 1).collect()) if cols else []
+    levels = {c: sorted(r.value for r in found if r.k == k) for k, c in enumerate(cols)}
+    return {c: values for c, values in levels.items() if len(values) <= max_levels}
+
+
+def level_flags(levels: dict[str, list[str]]) -> dict[str, Column]:
+    """``<col>_<value>`` for each level: whether a row holds exactly that value; false for null."""
+    return {f"{c}_{value}": col(c).eqNullSafe(F.lit(value)) for c, values in levels.items() for value in values}
+
+
 def one_hot(df: DataFrame, cols, max_levels: int = 10) -> DataFrame:
-    """Boolean ``<col>_<level>`` per level, sorted, for columns with at most ``max_levels``
-    non-null levels; no level dropped; null is false everywhere. At most
-    ``max_levels + 1`` levels per column reach the driver."""
-    out = df
-    for c in [c for c in cols if c in df.columns]:
-        levels = [r[0] for r in df.where(col(c).isNotNull()).select(col(c).cast("string"))
-                  .distinct().limit(max_levels + 1).collect()]
-        if len(levels) > max_levels:
-            continue
-        for lv in sorted(levels):
-            out = out.withColumn(f"{c}_{lv}", F.coalesce(col(c).cast("string") == F.lit(lv),
-                                                          F.lit(False)))
-    return out
+    """``df`` with a true/false column per value of every text column with few values.
+
+    No value is left out. Values that differ in case alone give such column names, which only a
+    session with ``spark.sql.caseSensitive`` can write or select.
+    """
+    return df.select("*", *[flag.alias(name) for name, flag in level_flags(text_levels(df, cols, max_levels)).items()])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.columns import col, zero_filled
 from tabprep.operators.features import population_moments, zscore
-from tabprep.operators.stats import eigen_decomposition, standardized_covariance
+from tabprep.operators.stats import CoMoments, eigen_decomposition, standardized_covariance
 
 
 def feature_matrix(df: DataFrame, features, keep=(), scaled: bool = True,
@@ -95,9 +95,10 @@ class PcaModel:
                          *[e.alias(f"{prefix}{j + 1}") for j, e in enumerate(s)])
 
 
-def fit_pca(df: DataFrame, features) -> PcaModel:
+def fit_pca(df: DataFrame, features, moments: CoMoments | None = None) -> PcaModel:
+    """Components of the standardised features; ``moments`` of them spare a pass over the rows."""
     features = list(features)
-    mat, n, stats = standardized_covariance(df, features)
+    mat, n, stats = standardized_covariance(df, features, moments)
     vals, vecs = eigen_decomposition(mat)
     means = {c: stats[c][0] for c in features}
     stds = {c: stats[c][1] for c in features}

@@ -7,8 +7,12 @@ d columns and only the d x d results reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import as_double, zero_filled
@@ -36,53 +40,122 @@ def column_centres(df: DataFrame, cols, zero_fill: bool = False) -> dict:
     return {c: float(row[f"c{i}"] or 0.0) for i, c in enumerate(cols)}
 
 
-def pairwise_moments(df: DataFrame, cols, zero_fill: bool = False,
-                     centre: dict | None = None) -> dict:
-    """For every unordered pair (diagonal included), over rows where both are non-null:
-    count ``n``, the centred sums ``sxx``, ``syy``, ``sxy`` and the sample covariance.
-    Keys are ``(a, b)`` with a before b in column order.
+@dataclass(frozen=True)
+class CoMoments:
+    """Sums from which all pairwise statistics of some columns follow, nulls skipped or as 0.
 
-    Two passes, both plain ``sum`` aggregates that stay in generated code: the first
-    finds each column's mean, the second sums shifted values ``y = x - mean`` as
-    ``n_ab = sum(m_a m_b)``, ``s_ab = sum(y_a m_b)``, ``q_ab = sum(y_a^2 m_b)`` and
-    ``p_ab = sum(y_a y_b)`` (``m`` is 1 where a value is present, ``y`` is 0 where it is
-    not). Map tasks pre-aggregate, so only one row of sums per task is shuffled, and the
-    d x d result is all that reaches the driver.
+    With ``y`` the values less their column's ``centre`` (0 where null) and ``m`` 1 where a value
+    is present, for columns a and b: ``n = sum(m_a m_b)``, ``s = sum(y_a m_b)``,
+    ``q = sum(y_a^2 m_b)`` and ``p = sum(y_a y_b)``.
     """
+
+    columns: list[str]
+    rows: int
+    centre: np.ndarray
+    n: np.ndarray
+    s: np.ndarray
+    q: np.ndarray
+    p: np.ndarray
+
+    @classmethod
+    def of_products(cls, cols, centre: dict, sums: np.ndarray) -> CoMoments:
+        """From the matrix that ``product_sums`` gives; nulls count as 0 throughout."""
+        d, rows = len(cols), sums[-1, -1]
+        in_rows = lambda values: np.repeat(values[:, None], d, axis=1)
+        return cls(list(cols), int(rows), np.array([centre[c] for c in cols]), np.full((d, d), rows),
+                   in_rows(sums[:d, -1]), in_rows(np.diag(sums)[:d]), sums[:d, :d])
+
+    def pairwise(self) -> dict:
+        """For every unordered pair (diagonal included), over rows where both are non-null:
+        count ``n``, the centred sums ``sxx``, ``syy``, ``sxy`` and the sample covariance.
+        Keys are ``(a, b)`` with a before b in column order."""
+        return {(self.columns[i], self.columns[j]): _centred(
+            self.n[i, j], self.s[i, j], self.s[j, i], self.q[i, j], self.q[j, i], self.p[i, j], i == j)
+            for i, j in _pairs(self.columns)}
+
+    def zero_filled(self) -> tuple[dict, dict]:
+        """The means, and what ``pairwise`` gives, with nulls counted as 0."""
+        present = np.diag(self.n)
+        absent = self.rows - present
+        shift = np.diag(self.s) - self.centre * absent
+        squares = np.diag(self.q) + self.centre ** 2 * absent
+        only_a = np.diag(self.s)[:, None] - self.s  # sums of y_a where b is absent
+        neither = self.rows - present[:, None] - present[None, :] + self.n
+        products = (self.p - only_a * self.centre - (only_a * self.centre).T
+                    + np.outer(self.centre, self.centre) * neither)
+        means = {c: float(m) for c, m in zip(self.columns, self.centre + shift / max(1, self.rows))}
+        return means, {(self.columns[i], self.columns[j]): _centred(
+            self.rows, shift[i], shift[j], squares[i], squares[j], products[i, j], i == j)
+            for i, j in _pairs(self.columns)}
+
+
+def _centred(n: float, sa: float, sb: float, qa: float, qb: float, p: float, same: bool) -> dict:
+    n = float(n)
+    if n == 0:
+        return {"n": 0, "sxx": None, "syy": None, "sxy": None, "cov": None}
+    # what rounding leaves of a column that is constant on the shared rows is no variance
+    sxx, syy = (float(v) if v > ROUNDING * q else 0.0
+                for v, q in ((qa - sa * sa / n, qa), (qb - sb * sb / n, qb)))
+    sxy = sxx if same else float(p - sa * sb / n)
+    return {"n": int(n), "sxx": sxx, "syy": syy, "sxy": sxy, "cov": sxy / (n - 1) if n > 1 else None}
+
+
+def co_moments(df: DataFrame, cols, zero_fill: bool = False, centre: dict | None = None) -> CoMoments:
+    """Two passes, both plain ``sum`` aggregates that stay in generated code: the first finds each
+    column's mean, the second the sums. Map tasks pre-aggregate, so only one row of sums per task
+    is shuffled, and the d x d result is all that reaches the driver."""
     cols = list(cols)
     centre = centre or column_centres(df, cols, zero_fill)
     x = {c: (zero_filled(df, c) if zero_fill else as_double(df, c)) for c in cols}
     y = {c: F.coalesce(x[c] - F.lit(centre[c]), F.lit(0.0)) for c in cols}
     m = {c: F.when(x[c].isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)) for c in cols}
-    aggs = []
-    d = len(cols)
-    for i in range(d):
-        for j in range(d):
-            a, b = cols[i], cols[j]
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
             aggs.append(F.sum(y[a] * m[b]).alias(f"s{i}_{j}"))
             aggs.append(F.sum(y[a] * y[a] * m[b]).alias(f"q{i}_{j}"))
             if j >= i:
                 aggs.append(F.sum(y[a] * y[b]).alias(f"p{i}_{j}"))
                 aggs.append(F.sum(m[a] * m[b]).alias(f"n{i}_{j}"))
     row = df.agg(*aggs).collect()[0]
-    out = {}
-    for i, j in _pairs(cols):
-        n = float(row[f"n{i}_{j}"] or 0.0)
-        sa, sb = row[f"s{i}_{j}"] or 0.0, row[f"s{j}_{i}"] or 0.0
-        if n == 0:
-            out[(cols[i], cols[j])] = {"n": 0, "sxx": None, "syy": None, "sxy": None, "cov": None}
-            continue
-        sxx = max((row[f"q{i}_{j}"] or 0.0) - sa * sa / n, 0.0)
-        syy = max((row[f"q{j}_{i}"] or 0.0) - sb * sb / n, 0.0)
-        sxy = (row[f"p{i}_{j}"] or 0.0) - sa * sb / n
-        # what rounding leaves of a column that is constant on the shared rows is no variance
-        sxx = sxx if sxx > ROUNDING * (row[f"q{i}_{j}"] or 0.0) else 0.0
-        syy = syy if syy > ROUNDING * (row[f"q{j}_{i}"] or 0.0) else 0.0
-        if i == j:
-            syy, sxy = sxx, sxx
-        cov = sxy / (n - 1) if n > 1 else None
-        out[(cols[i], cols[j])] = {"n": int(n), "sxx": sxx, "syy": syy, "sxy": sxy, "cov": cov}
-    return out
+    d = range(len(cols))
+    whole = lambda name: np.array([[row[f"{name}{i}_{j}"] or 0.0 for j in d] for i in d]).reshape(len(cols), -1)
+    half = lambda name: np.array([[row[f"{name}{min(i, j)}_{max(i, j)}"] or 0.0 for j in d] for i in d]
+                                 ).reshape(len(cols), -1)
+    return CoMoments(cols, row["rows"], np.array([centre[c] for c in cols]), half("n"), whole("s"), whole("q"), half("p"))
+
+
+def product_sums(df: DataFrame, cols, centre: dict, group: Column, groups: int) -> np.ndarray:
+    """Per group the summed products of all pairs of columns, a last one of ones included.
+
+    Nulls count as 0 and each column is taken less its ``centre``. Tasks multiply whole batches
+    and pass on one small matrix per group, so many columns cost little more than few.
+    """
+    cols = list(cols)
+    size = len(cols) + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((groups, size, size))
+        for batch in batches:
+            x = np.column_stack([*(c.to_numpy() for c in batch.columns[1:]), np.ones(batch.num_rows)])
+            own = batch.column(0).to_numpy()
+            for g in np.unique(own):
+                sums[g] += x[own == g].T @ x[own == g]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())],
+                                         names=["cell", "value"])
+
+    values = df.select(group.cast("int").alias("g"), *[
+        (zero_filled(df, c) - F.lit(centre[c])).alias(f"x{i}") for i, c in enumerate(cols)])
+    found = values.mapInArrow(run, "cell long, value double").groupBy("cell").agg(F.sum("value")).collect()
+    out = np.zeros(groups * size * size)
+    for cell, value in found:
+        out[cell] = value
+    return out.reshape(groups, size, size)
+
+
+def pairwise_moments(df: DataFrame, cols, zero_fill: bool = False, centre: dict | None = None) -> dict:
+    """``CoMoments.pairwise`` of the columns, with nulls skipped or counted as 0."""
+    return co_moments(df, cols, zero_fill, centre).pairwise()
 
 
 def pearson_from(m: dict):
@@ -93,11 +166,10 @@ def pearson_from(m: dict):
     return _clamp_unit(float(m["sxy"] / np.sqrt(m["sxx"] * m["syy"])))
 
 
-def correlation_values(df: DataFrame, cols) -> dict:
+def correlation_values(df: DataFrame, cols, moments: dict | None = None) -> dict:
     """``{(a, b): r}`` for every ordered pair: Pearson r over pairwise-complete rows;
     None with fewer than 2 rows or a zero variance."""
-    cols = list(cols)
-    mom = pairwise_moments(df, cols)
+    mom = moments or pairwise_moments(df, list(cols))
     out = {}
     for (a, b), m in mom.items():
         r = pearson_from(m)
@@ -184,11 +256,11 @@ def covariance_matrix(df: DataFrame, cols) -> DataFrame:
     return _matrix_frame(df.sparkSession, cols, covariance_values(df, cols), "cov")
 
 
-def covariance_pairs(df: DataFrame, cols, threshold: float = 0.95) -> DataFrame:
+def covariance_pairs(df: DataFrame, cols, threshold: float = 0.95, moments: dict | None = None) -> DataFrame:
     """Pairs whose covariance of z-scores (each column scaled by its own population
     deviation over its non-null values) exceeds ``threshold`` in absolute value."""
     cols = list(cols)
-    mom = pairwise_moments(df, cols)
+    mom = moments or pairwise_moments(df, cols)
     sd = {c: (float(np.sqrt(mom[(c, c)]["sxx"] / mom[(c, c)]["n"])) if mom[(c, c)]["n"] else None)
           for c in cols}
     rows = []
@@ -214,11 +286,11 @@ def variance_ranking(df: DataFrame, cols) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "column_name string, variance double, variance_rank int")
 
 
-def redundant_features(df: DataFrame, cols, high: float = 0.9) -> DataFrame:
+def redundant_features(df: DataFrame, cols, high: float = 0.9, moments: dict | None = None) -> DataFrame:
     """From each pair with ``|r| > high``, the member with the lower sample variance (the
     later column on a tie), with how many pairs named it. Advisory only."""
     cols = list(cols)
-    mom = pairwise_moments(df, cols)
+    mom = moments or pairwise_moments(df, cols)
     values = {}
     for (a, b), m in mom.items():
         values[(a, b)] = pearson_from(m)
@@ -238,12 +310,12 @@ def redundant_features(df: DataFrame, cols, high: float = 0.9) -> DataFrame:
 
 # ---------------------------------------------------------------- standardised spectrum
 
-def standardized_covariance(df: DataFrame, cols) -> tuple[np.ndarray, int, dict]:
+def standardized_covariance(df: DataFrame, cols, moments: CoMoments | None = None
+                            ) -> tuple[np.ndarray, int, dict]:
     """Sample covariance of the z-scored, zero-filled columns (constant columns give 0).
     Returns (d x d matrix, n, {col: (mean, pop std)})."""
     cols = list(cols)
-    centre = column_centres(df, cols, zero_fill=True)
-    mom = pairwise_moments(df, cols, zero_fill=True, centre=centre)
+    centre, mom = (moments or co_moments(df, cols)).zero_filled()
     d = len(cols)
     n = mom[(cols[0], cols[0])]["n"] if cols else 0
     stats = {}

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import col, missing
@@ -37,6 +37,10 @@ class CleanResult:
         if self.cached is not None:
             self.cached.unpersist()
 
+    def beside(self, columns: dict[str, Column]) -> DataFrame:
+        """The cleaned rows with further columns, computed before outliers were capped."""
+        return C.Fences(self.fences).transform(self.cached.withColumns(columns))
+
     def report(self) -> DataFrame:
         """One row per metric (value as double)."""
         spark = self.df.sparkSession

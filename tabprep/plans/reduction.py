@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tabprep.functions.columns import col
 from tabprep.operators import binning as B
 from tabprep.operators import clustering as K
-from tabprep.operators import embedding as EM
 from tabprep.operators import pca as PC
 from tabprep.operators import sampling as SA
 from tabprep.operators import selection as SE
@@ -44,15 +43,6 @@ def pca_project(spark, folder):
     return PC.pca_project(reports(spark, folder), COUNTS, 0.95, keep=ID + TARGETS)
 
 
-# ---------------------------------------------------------------- neighbour embedding
-
-def neighbour_embedding(spark, folder):
-    """Two- and three-dimensional t-SNE positions of every row for perplexities 30 and 50,
-    each row placed against a fixed landmark layout, with its own divergence."""
-    fm = PC.feature_matrix(reports(spark, folder), COUNTS, keep=ID, scaled=True)
-    return EM.neighbour_embedding(fm, COUNTS, ID)
-
-
 # ---------------------------------------------------------------- selection
 
 def select_univariate(spark, folder):
@@ -60,73 +50,6 @@ def select_univariate(spark, folder):
                                 table_order=COUNTS)
 
 
-def _lasso_rows(df):
-    rows = []
-    for t in TARGETS:
-        alpha, coefs = SE.select_lasso(df, features_of(t), t, ID)
-        for f, w in coefs.items():
-            rows.append((t, f, w, abs(w) >= 1e-5, alpha))
-    return rows
-
-
-def select_lasso(spark, folder):
-    """Per target: the coefficient of every feature at the cross-validated alpha, and
-    whether it is kept (|coefficient| >= 1e-5)."""
-    return spark.createDataFrame(
-        _lasso_rows(reports(spark, folder)),
-        "target string, feature string, coefficient double, selected boolean, alpha double")
-
-
-def _forest_rows(df):
-    """One forest fit per target serves both the eliminator and the importance rule:
-    with ten features and ten to keep, elimination ends at its first fit."""
-    rows = []
-    for t in TARGETS:
-        ranking, imp = SE.select_rfe(df, features_of(t), t, k=10)
-        keep = SE.select_by_importance(imp)
-        for f in features_of(t):
-            rows.append((t, f, ranking[f], ranking[f] == 1, imp.get(f), keep.get(f, False)))
-    return rows
-
-
-def select_rfe(spark, folder):
-    rows = _forest_rows(reports(spark, folder))
-    return spark.createDataFrame(
-        [(t, f, r, s, i) for t, f, r, s, i, _ in rows],
-        "target string, feature string, ranking int, selected boolean, importance double")
-
-
-def select_by_importance(spark, folder):
-    rows = _forest_rows(reports(spark, folder))
-    return spark.createDataFrame(
-        [(t, f, i, k) for t, f, _, _, i, k in rows],
-        "target string, feature string, importance double, selected boolean")
-
-
-def selections(spark, folder) -> DataFrame:
-    """(target, method, feature) for every feature each method selects for each target."""
-    df = reports(spark, folder)
-    uni = SE.select_univariate(df, TARGETS, features_of, k=10, table_order=COUNTS)
-    rows = [(r["target"], "univariate", r["feature"]) for r in
-            uni.where("selected").select("target", "feature").collect()]
-    rows += [(t, "lasso", f) for t, f, _, s, _ in _lasso_rows(df) if s]
-    for t, f, _, in_rfe, _, by_imp in _forest_rows(df):
-        if in_rfe:
-            rows.append((t, "rfe", f))
-        if by_imp:
-            rows.append((t, "importance", f))
-    return spark.createDataFrame(rows, "target string, method string, feature string")
-
-
-def feature_consensus(spark, folder):
-    return SE.feature_consensus(selections(spark, folder))
-
-
-def universal_features(spark, folder) -> list[str]:
-    got = {r["feature"] for r in feature_consensus(spark, folder).where("universal").collect()}
-    return [c for c in COUNTS if c in got]
-
-
 # ---------------------------------------------------------------- k-means
 
 def _kmeans(spark, folder, ks):
@@ -197,31 +120,3 @@ def ml_ready_view(spark, folder):
     """Numeric columns that are neither identifiers nor keys, unscaled."""
     df = reports(spark, folder)
     return df.select(*[col(c) for c in COUNTS])
-
-
-def selected_view(spark, folder):
-    """Universal features plus all targets; when nothing is universal, the eliminator's
-    features for the first target plus that target."""
-    df = reports(spark, folder)
-    uni = universal_features(spark, folder)
-    if uni:
-        cols = uni + [t for t in TARGETS if t not in uni]
-    else:
-        t = TARGETS[0]
-        ranking, _ = SE.select_rfe(df, features_of(t), t, k=10)
-        cols = [f for f in features_of(t) if ranking[f] == 1] + [t]
-    return df.select(*[col(c) for c in ID + cols])
-
-
-def hybrid_view(spark, folder):
-    """Universal features, the targets and up to five principal components of the
-    90 percent solution."""
-    df = reports(spark, folder)
-    uni = universal_features(spark, folder)
-    model = PC.fit_pca(df, COUNTS)
-    k = min(5, model.components_for(0.90))
-    pcs = model.scores(df, k)
-    cols = uni + [t for t in TARGETS if t not in uni]
-    return df.select(*[col(c) for c in ID + cols],
-                     *[e.alias(f"PC{j + 1}") for j, e in enumerate(pcs)])
-

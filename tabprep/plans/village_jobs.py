@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.functions.columns import col, missing
+from tabprep.functions.columns import col, missing, string_columns
 from tabprep.functions.ranks import average_rank_pct, iqr_fences, rank_table, value_counts
 from tabprep.operators import cleaning as C
 from tabprep.operators import current as CU
@@ -25,7 +25,7 @@ from tabprep.plans.cleaning import clean
 from tabprep.plans.village import (COUNTS, MEASURES, PARTS_RULES, SUM_RULES, reports,
                                    risk_components)
 from tabprep.roles import REPORT_ROLES, Roles
-from tabprep.session import run_folder
+from tabprep.session import case_sensitive_session, run_folder
 from tabprep.sources.recap_files import RECAP_COLUMNS, parse_recap_lines
 from tabprep.sources.tables import read_table
 
@@ -130,6 +130,22 @@ def clean_monthly_files(spark, folder):
         .csv(os.path.join(base, "cleaned_csv"))
 
 
+# ---------------------------------------------------------------- features
+
+def one_hot(spark, folder):
+    """The names of the true/false columns that hold for each report. The table with the columns
+    themselves is written; a case-sensitive session can select all of them."""
+    base = run_folder(spark, "one_hot")
+    table = reports(spark, folder)
+    texts = string_columns(table, REPORT_ROLES.keys)
+    levels = FE.text_levels(table, texts)
+    flags = FE.level_flags(levels)
+    wide = reports(case_sensitive_session(spark), folder)
+    wide.select("*", *[flag.alias(name) for name, flag in flags.items()]).write.parquet(os.path.join(base, "flags"))
+    held = [F.when(flags[name], F.lit(name)) for name in sorted(flags)]
+    return table.select("report_id", F.array_compact(F.array(*held)).cast("array<string>").alias("true_columns"))
+
+
 # ---------------------------------------------------------------- cleaning of reports
 
 def default_clean(spark, folder):

@@ -46,3 +46,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "tabprep", job, uuid.uuid4().hex)
+
+
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings in which column names may differ in case alone."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.caseSensitive", "true")
+    return own

@@ -2,10 +2,13 @@
 
 import os
 
+import numpy as np
 import pytest
 
-from tabprep.plans import pipeline
+from tabprep.plans import integration, pipeline
+from tabprep.operators import selection as SE
 from tabprep.plans.village import reports
+from tabprep.session import case_sensitive_session, run_folder
 
 
 @pytest.mark.parametrize("ratio,grade", [(0.0, "complete"), (0.05, "manageable"),
@@ -17,10 +20,10 @@ def test_missing_grade(ratio, grade):
 def test_integration_adds_every_family_and_keeps_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     table = reports(spark, folder)
-    result = pipeline.integrate(table)
+    result = integration.integrate(table)
     assert result.df.count() == table.count()
-    assert set(pipeline.FAMILIES) <= set(result.families)
-    new = [c for f in pipeline.FAMILIES for c in result.families[f]]
+    assert set(integration.FAMILIES) <= set(result.families)
+    new = [c for f in integration.FAMILIES for c in result.families[f]]
     assert len(new) == len(set(new))
     assert set(result.df.columns) == set(result.original) | set(new)
     for m in ("cases", "recovered", "deaths"):
@@ -29,3 +32,58 @@ def test_integration_adds_every_family_and_keeps_rows(spark):
     # rates are 0 where there are no cases and never negative for non-negative counts
     bad = result.df.where("cases <= 0 AND (recovery_rate <> 0 OR mortality_rate <> 0)").count()
     assert bad == 0
+
+
+@pytest.fixture(scope="module")
+def integrated(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    base = run_folder(spark, "integration_test")
+    return base, integration.integrated(spark, folder, base)[0]
+
+
+def test_the_written_table_has_a_column_per_text_value(spark, integrated):
+    base, result = integrated
+    written = case_sensitive_session(spark).read.parquet(os.path.join(base, "integrated"))
+    flags = [name for name, kind in written.dtypes if kind == "boolean"]
+    provinces = {r[0] for r in written.select("province").distinct().collect() if r[0] is not None}
+    assert {f"province_{p}" for p in provinces} == {f for f in flags if f.startswith("province_")}
+    assert not [f for f in flags if f.startswith("source_file_")]
+    assert "boolean" not in dict(result.df.dtypes).values()
+
+
+def test_fourteen_datasets_read_back(spark, integrated):
+    base, result = integrated
+    reduced = pipeline.reduce(spark, result.targets, os.path.join(base, "reduced"))
+    n, columns = result.df.count(), result.df.columns
+    sizes = dict.fromkeys(["PCA_95", "PCA_90", "PCA_85", "universal_features", "rfe_cases", "rfe_recovered",
+                           "rfe_deaths", "hybrid_optimized", "discretized"], n) | {
+        "clustering": 20, "Random_50pct": int(n * 0.5), "Random_70pct": int(n * 0.7)}
+    assert set(reduced.datasets) == {*sizes, "Stratified_50pct", "Stratified_70pct"}
+    figures = dict(reduced.figures)
+    for name, stored in reduced.datasets.items():
+        frame = stored.read(spark)
+        assert len(set(frame.columns)) == len(frame.columns)
+        if name in sizes:
+            assert frame.count() == sizes[name], name
+    for name in ("discretized", "clustering", "Random_50pct", "Stratified_70pct"):
+        assert reduced.datasets[name].schema.names == columns
+    for t in ("cases", "recovered", "deaths"):
+        assert len(reduced.datasets[f"rfe_{t}"].schema) == 11 and figures[f"features_{t}_rfe"] == 10
+        assert reduced.datasets["PCA_95"].read(spark).select(t).distinct().count() > 1
+    assert 0 < figures["universal_features"] < len(columns) - 11
+
+
+def test_planted_features_survive_and_noise_goes(spark):
+    r = np.random.default_rng(5)
+    x = r.normal(size=(600, 9))
+    y = 3 * x[:, 1] - 2 * x[:, 4] + x[:, 7] + 0.1 * r.normal(size=600)
+    names = [f"f{j}" for j in range(9)]
+    frame = spark.createDataFrame([(i, *map(float, row), float(t)) for i, (row, t) in enumerate(zip(x, y))],
+                                  ["id", *names, "y"])
+    planted = {"f1", "f4", "f7"}
+    ranking, importances = SE.select_rfe(frame, names, "y", k=3, step=2, trees=20, max_depth=5)
+    assert {f for f, rank in ranking.items() if rank == 1} == planted
+    assert set(sorted(importances, key=importances.get)[-3:]) == planted and max(ranking.values()) == 4
+    _, weights = SE.select_lasso(frame, names, "y", ["id"], alphas=(0.1,))
+    assert {f for f, w in weights.items() if abs(w) > 0.05} == planted
+    assert weights["f1"] == pytest.approx(2.9, abs=0.1)

@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.tables import Phases, text_or_empty
+from tabprep.llm.tables import Phases, numbered, text_or_empty
 from tabprep.sources.tables import read_table
 
 WINDOW = 10
@@ -42,14 +42,9 @@ def item_windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
         F.least(F.size("words"), F.lit(size)).alias("length")).distinct()
 
 
-def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
-    """``doc_id, n_words, n_hit, item_ids`` for every row of ``docs``.
-
-    ``n_hit`` counts the document words inside any occurrence of any item window; ``item_ids``
-    are the items with such windows, sorted as strings. Null and empty texts have no words and
-    no hits. Repeated documents are judged alike, row by row.
-    """
-    phases = Phases(docs.sparkSession, "decontaminate")
+def _judge(rows: DataFrame, items: DataFrame, phases: Phases, size: int) -> DataFrame:
+    """``row_id, doc_id, n_words, n_hit, item_ids`` for every one of the numbered ``rows``."""
+    docs = rows.select("row_id", "doc.doc_id", "doc.text")
     windows = phases.keep(item_windows(items, size), "windows")
     unique = windows.select("window", "length").distinct()
     tokens = unique.select("window", "length", F.posexplode(F.split("window", " ")).alias("at", "w"))
@@ -66,20 +61,20 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
     prefixes = phases.keep(prefixes.where("rarest.n > 0").select(
         "window", "length", "rarest.token", "rarest.at"), "prefixes")
 
-    placed = docs.select("doc_id", words_of_text().alias("words")).select(
-        "doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("pos", "w"))
+    placed = docs.select("row_id", words_of_text().alias("words")).select(
+        "row_id", F.size("words").alias("n_words"), F.posexplode("words").alias("pos", "w"))
     candidates = placed.withColumn("token", F.lower("w")).join(prefixes, "token").where(
-        "pos >= at AND pos - at + length <= n_words").groupBy("doc_id").agg(F.collect_set(
+        "pos >= at AND pos - at + length <= n_words").groupBy("row_id").agg(F.collect_set(
             F.struct((F.col("pos") - F.col("at")).alias("start"), "length", "window")
         ).alias("candidates"))
     candidates = phases.keep(candidates, "candidates")
 
-    checked = docs.select("doc_id", "text").join(candidates, "doc_id", "left").select(
-        "doc_id", words_of_text().alias("words"), "candidates")
+    checked = docs.join(candidates, "row_id", "left").select(
+        "row_id", "doc_id", words_of_text().alias("words"), "candidates")
     found = F.array_sort(F.filter("candidates", lambda c: _ascii_lower(
         F.slice("words", c["start"] + 1, c["length"])) == c["window"]))
     checked = phases.keep(checked.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
+        "row_id", "doc_id", F.size("words").cast("long").alias("n_words"),
         F.when(F.col("candidates").isNotNull(), found).alias("found")), "checked")
     covered = F.aggregate(
         "found", F.struct(F.lit(0).alias("n"), F.lit(0).alias("reach")),
@@ -88,18 +83,31 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
                                       - F.greatest(f["start"], so_far["reach"]))).alias("n"),
             F.greatest(so_far["reach"], f["start"] + f["length"]).alias("reach")),
         lambda total: total["n"].cast("long"))
-    item_ids = checked.select("doc_id", F.explode("found.window").alias("window")).distinct().join(
-        windows, "window").groupBy("doc_id").agg(F.array_sort(F.collect_set(
+    item_ids = checked.select("row_id", F.explode("found.window").alias("window")).distinct().join(
+        windows, "window").groupBy("row_id").agg(F.array_sort(F.collect_set(
             F.col("item_id").cast("string"))).alias("item_ids"))
     return checked.withColumn("n_hit", F.coalesce(covered, F.lit(0).cast("long"))).join(
-        item_ids, "doc_id", "left").select("doc_id", "n_words", "n_hit", F.coalesce(
+        item_ids, "row_id", "left").select("row_id", "doc_id", "n_words", "n_hit", F.coalesce(
             "item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
 
+def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
+    """``doc_id, n_words, n_hit, item_ids`` for every row of ``docs``.
+
+    ``n_hit`` counts the document words inside any occurrence of any item window; ``item_ids``
+    are the items with such windows, sorted as strings. Null and empty texts have no words and
+    no hits. Every row is judged by its own text, also if its ``doc_id`` is null or repeats.
+    """
+    phases = Phases(docs.sparkSession, "decontaminate")
+    return _judge(numbered(docs.select("doc_id", "text"), phases), items, phases, size).drop("row_id")
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no window of any item, with the columns of ``docs``."""
-    hit = contamination(docs, items).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """The rows whose text holds no window of any item, with the columns of ``docs``."""
+    phases = Phases(docs.sparkSession, "decontaminate")
+    rows = numbered(docs, phases)
+    hit = _judge(rows, items, phases, WINDOW).where("n_hit > 0").select("row_id")
+    return rows.join(hit, "row_id", "left_anti").select("doc.*")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import components
-from tabprep.llm.tables import Phases, text_or_empty
+from tabprep.llm.tables import Phases, numbered, text_or_empty
 from tabprep.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -183,12 +183,6 @@ def _may_be_similar(x: str, y: str) -> Column:
         differ <= (1 - SIMILARITY) / (1 + SIMILARITY) * (n_x + n_y) + 1e-6)
 
 
-def _numbered(docs: DataFrame, phases: Phases) -> DataFrame:
-    """``row_id, doc`` for every row, written, so that a row keeps its number."""
-    return phases.keep(docs.select(F.monotonically_increasing_id().alias("row_id"),
-                                   F.struct(*docs.columns).alias("doc")), "rows")
-
-
 def _rows_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``rows`` whose ``row_id`` occurs in ``wanted``.
 
@@ -204,7 +198,7 @@ def _rows_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _classify(rows: DataFrame, phases: Phases) -> DataFrame:
-    """``row_id, doc_id, class_id, kept`` for every row of ``_numbered``.
+    """``row_id, doc_id, class_id, kept`` for every row of ``numbered``.
 
     Texts with equal words form one class at once. Of the different texts in a bucket (those
     that share a sketch) each is compared with the one that has the most bucket mates. What then still lies in
@@ -276,14 +270,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     no name. An empty table gives no rows.
     """
     phases = Phases(docs.sparkSession, "near_duplicates")
-    return _classify(_numbered(docs.select("doc_id", "text"), phases), phases).select(
+    return _classify(numbered(docs.select("doc_id", "text"), phases), phases).select(
         "doc_id", "class_id")
 
 
 def keep_first_of_class(docs: DataFrame) -> DataFrame:
     """One row of each near-duplicate class, with the columns of ``docs``."""
     phases = Phases(docs.sparkSession, "near_duplicates")
-    rows = _numbered(docs, phases)
+    rows = numbered(docs, phases)
     return rows.join(_classify(rows, phases).where("kept"), "row_id", "left_semi").select("doc.*")
 
 
@@ -291,4 +285,4 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, and whether it is the one to keep."""
     phases = Phases(spark, "near_duplicates")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return _classify(_numbered(docs, phases), phases).select("doc_id", "class_id", "kept")
+    return _classify(numbered(docs, phases), phases).select("doc_id", "class_id", "kept")

@@ -133,11 +133,11 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The documents that pass the policy, with the columns of ``docs``."""
-    measured = measure(docs)
+    measured = measure(docs.select("text", F.struct(*docs.columns).alias("doc")))
     rejects = " OR ".join(f"({fails})" for name, fails in RULES if name in POLICIES[policy])
     for name in MEASURES:
         rejects = rejects.replace(name, f"measures.{name}")
-    return measured.where(~F.expr(rejects)).select(*[docs[c] for c in docs.columns])
+    return measured.where(~F.expr(rejects)).select("doc.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

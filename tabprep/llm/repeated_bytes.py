@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.tables import Phases, text_or_empty
+from tabprep.llm.tables import Phases, numbered, text_or_empty
 from tabprep.sources.tables import read_table
 
 LENGTH = 400
@@ -24,9 +24,10 @@ GRAM = 64
 SEGMENT = 1 << 24  # longer texts are worked through in parts of so many starts
 GROUP_STRETCHES = 2_000  # anchors with more different stretches are counted string by string
 BATCH_STRETCHES = 4_000  # about so many stretches share one suffix order
+PLACE = ("doc_order", "row_id", "start")  # of two places the smaller is the earlier
 _BASE = 0x9E3779B97F4A7C15
 _UNDO = pow(_BASE, -1, 2**64)
-STRETCHES = "anchor long, stretch long, doc_id long, start long, n_starts int"
+STRETCHES = "anchor long, stretch long, doc_order long, row_id long, start long, n_starts int"
 
 
 class _Powers:
@@ -93,30 +94,32 @@ def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             found = []
-            for doc, data in zip(batch.column("doc_id")[at:at + 1000].to_pylist(),
-                                 batch.column("data")[at:at + 1000]):
+            part = batch.slice(at, 1000)
+            for order, row, data in zip(part.column("doc_order").to_pylist(),
+                                        part.column("row_id").to_pylist(), part.column("data")):
                 if columns := stretches(np.frombuffer(data.as_buffer(), np.uint8)):
                     anchor, own, start, n = columns
-                    found.append((anchor, own, np.full(len(n), doc), start, n))
+                    found.append((anchor, own, np.full(len(n), order), np.full(len(n), row), start, n))
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(c)) for c in zip(*found)],
-                    names=["anchor", "stretch", "doc_id", "start", "n_starts"])
+                    names=["anchor", "stretch", "doc_order", "row_id", "start", "n_starts"])
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each listed stretch of a text, one row per stretch."""
     for batch in batches:
-        for doc, data, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("data"),
-                                     batch.column("wanted").to_pylist()):
+        for order, row, data, wanted in zip(
+                batch.column("doc_order").to_pylist(), batch.column("row_id").to_pylist(),
+                batch.column("data"), batch.column("wanted").to_pylist()):
             text = memoryview(data.as_buffer())
-            rows = [(w["anchor"], w["hot"], doc, w["start"], w["n_starts"],
+            rows = [(w["anchor"], w["hot"], order, row, w["start"], w["n_starts"],
                      bytes(text[w["start"]:w["start"] + w["n_starts"] + LENGTH - 1]))
                     for w in wanted]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                names=["anchor", "hot", "doc_id", "start", "n_starts", "data"])
+                    pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
+                names=["anchor", "hot", "doc_order", "row_id", "start", "n_starts", "data"])
 
 
 def suffix_ranks(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -153,24 +156,24 @@ def matched_starts(data: np.ndarray, starts: np.ndarray, keep_first: bool) -> np
     return out
 
 
-def _spans_of(docs: np.ndarray, starts: np.ndarray) -> pa.Table:
-    """Consecutive starts of one document as one span of bytes."""
-    new = np.r_[True, (np.diff(starts) != 1) | (np.diff(docs) != 0)] if len(docs) else np.empty(0, bool)
+def _spans_of(rows: np.ndarray, starts: np.ndarray) -> pa.Table:
+    """Consecutive starts of one text as one span of bytes."""
+    new = np.r_[True, (np.diff(starts) != 1) | (np.diff(rows) != 0)] if len(rows) else np.empty(0, bool)
     first = np.flatnonzero(new)
-    last = np.r_[first[1:], len(docs)][:len(first)] - 1
-    return pa.table({"doc_id": docs[first], "start": starts[first], "end": starts[last] + LENGTH})
+    last = np.r_[first[1:], len(rows)][:len(first)] - 1
+    return pa.table({"row_id": rows[first], "start": starts[first], "end": starts[last] + LENGTH})
 
 
 def _match_group(keep_first: bool):
     def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
+        group = group.sort_by([(k, "ascending") for k in PLACE]).combine_chunks()
         texts = group.column("data").to_pylist()
         n = group.column("n_starts").to_numpy().astype(np.int64)
         begins = np.cumsum([0] + [len(text) for text in texts])[:-1]
         step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         found = matched_starts(np.frombuffer(b"".join(texts), np.uint8),
                                np.repeat(begins, n) + step, keep_first)
-        return _spans_of(np.repeat(group.column("doc_id").to_numpy(), n)[found],
+        return _spans_of(np.repeat(group.column("row_id").to_numpy(), n)[found],
                          (np.repeat(group.column("start").to_numpy(), n) + step)[found])
     return run
 
@@ -178,54 +181,54 @@ def _match_group(keep_first: bool):
 def _string_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A hash for every single string of the stretches."""
     for batch in batches:
-        for anchor, doc, start, n, data in zip(*(batch.column(c).to_pylist() for c in (
-                "anchor", "doc_id", "start", "n_starts", "data"))):
+        for anchor, order, row, start, n, data in zip(*(batch.column(c).to_pylist() for c in (
+                "anchor", *PLACE, "n_starts", "data"))):
             at = np.arange(n)
             own = _hashes(_sums(np.frombuffer(data, np.uint8)), at, at + LENGTH)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, anchor)), pa.array(own.view(np.int64)),
-                 pa.array(np.full(n, doc)), pa.array(start + at)],
-                names=["anchor", "string", "doc_id", "start"])
+                 pa.array(np.full(n, order)), pa.array(np.full(n, row)), pa.array(start + at)],
+                names=["anchor", "string", *PLACE])
 
 
 def repeated_spans(docs: DataFrame, phases: Phases, keep_first: bool = True) -> DataFrame:
-    """``doc_id, start, end``: bytes covered by repeated strings, spans may overlap.
+    """``row_id, start, end``: bytes covered by repeated strings, spans may overlap.
 
-    With ``keep_first`` the first place of every string, by ``doc_id`` and start, stays out.
-    ``docs`` has ``doc_id`` and ``data``.
+    With ``keep_first`` the first place of every string, by ``PLACE``, stays out. ``docs`` has
+    ``doc_order``, ``row_id`` (unique) and ``data``.
     """
     own = phases.keep(docs.mapInArrow(_stretch_batches, STRETCHES), "stretches")
     kinds = phases.keep(own.groupBy("anchor", "stretch").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "n_starts")).alias("first")),
+        F.count("*").alias("n"), F.min(F.struct(*PLACE, "n_starts")).alias("first")),
         "kinds")
     again = own.join(kinds.where("n > 1"), ["anchor", "stretch"])
     if keep_first:
-        again = again.where("doc_id != first.doc_id OR start != first.start")
-    again = again.select("doc_id", "start", (F.col("start") + F.col("n_starts") - 1 + LENGTH
+        again = again.where("row_id != first.row_id OR start != first.start")
+    again = again.select("row_id", "start", (F.col("start") + F.col("n_starts") - 1 + LENGTH
                                              ).alias("end"))
 
     groups = kinds.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1")
-    wanted = kinds.join(groups, "anchor").groupBy("first.doc_id").agg(F.collect_set(F.struct(
+    wanted = kinds.join(groups, "anchor").groupBy("first.row_id").agg(F.collect_set(F.struct(
         "anchor", (F.col("size") > GROUP_STRETCHES).alias("hot"), "first.start", "first.n_starts")
     ).alias("wanted"))
-    cut = phases.keep(docs.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select(
-        "doc_id", "data", "wanted").mapInArrow(
-        _cut_stretches, "anchor long, hot boolean, doc_id long, start long, n_starts int, "
-                        "data binary"), "open_stretches")
+    cut = phases.keep(docs.join(wanted, "row_id").select(
+        "doc_order", "row_id", "data", "wanted").mapInArrow(
+        _cut_stretches, "anchor long, hot boolean, doc_order long, row_id long, start long, "
+                        "n_starts int, data binary"), "open_stretches")
     batches = max(1, cut.count() // BATCH_STRETCHES)
     near = cut.where("NOT hot").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(batches))).applyInArrow(
-        _match_group(keep_first), "doc_id long, start long, end long")
+        _match_group(keep_first), "row_id long, start long, end long")
 
     strings = cut.where("hot").mapInArrow(
-        _string_batches, "anchor long, string long, doc_id long, start long")
-    place = F.struct("doc_id", "start")
+        _string_batches, "anchor long, string long, doc_order long, row_id long, start long")
+    place = F.struct(*PLACE)
     repeated = strings.groupBy("anchor", "string").agg(
         F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     hot = strings.join(repeated, ["anchor", "string"])
     if keep_first:
         hot = hot.where(place != F.col("first"))
     return again.unionAll(near).unionAll(hot.select(
-        "doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+        "row_id", "start", (F.col("start") + LENGTH).alias("end")))
 
 
 def _remove_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,14 +254,19 @@ def remove_repeated_bytes(docs: DataFrame, keep_first: bool = True) -> DataFrame
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs``.
 
     ``kept`` holds the remaining UTF-8 bytes, which may cut a character. Strings are judged on
-    the input. Null texts count as empty, texts shorter than ``LENGTH`` stay as they are.
+    the input. Null texts count as empty, texts shorter than ``LENGTH`` stay as they are. The
+    first place of a string is in the smallest ``doc_id``, null last; rows that share one are
+    separate texts.
     """
     phases = Phases(docs.sparkSession, "repeated_bytes")
-    data = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       text_or_empty().cast("binary").alias("data"))
-    spans = repeated_spans(data, phases, keep_first).groupBy("doc_id").agg(
+    rows = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), phases)
+    data = rows.select("row_id", "doc.doc_id", "doc.text").select(
+        "row_id", "doc_id", text_or_empty().cast("binary").alias("data"))
+    spans = repeated_spans(data.select(
+        F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_order"), "row_id", "data"),
+        phases, keep_first).groupBy("row_id").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"))
-    return data.join(spans, "doc_id", "left").select("doc_id", "data", "spans").mapInArrow(
+    return data.join(spans, "row_id", "left").select("doc_id", "data", "spans").mapInArrow(
         _remove_batches,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

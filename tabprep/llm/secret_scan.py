@@ -132,9 +132,12 @@ def mask_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     Findings belong to a text, not to its ``doc_id``, which may be null or repeat.
     """
     _, found = _scan_unseen(docs, ledger, "doc_id")
-    masked = docs.join(found, _address(F.col("text")) == F.col("blob"), "left")
-    return masked.withColumn("text", F.when(F.col("findings").isNull(), F.col("text")).otherwise(
-        _masked(F.col("text"), F.col("findings")))).select(*docs.columns)
+    masked = docs.select(F.struct(*docs.columns).alias("doc")).join(
+        found, _address(F.col("doc.text")) == F.col("blob"), "left")
+    text = F.when(F.col("findings").isNull(), F.col("doc.text")).otherwise(
+        _masked(F.col("doc.text"), F.col("findings")))
+    return masked.select(*[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c)
+                           for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

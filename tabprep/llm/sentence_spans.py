@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.tables import Phases, text_or_empty
+from tabprep.llm.tables import Phases, numbered, text_or_empty
 from tabprep.sources.tables import read_table
 
 # A sentence with what ends it; the pieces of a text joined again are the text.
@@ -62,11 +62,12 @@ def _run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
             runs = [sentence_runs(text) for text in part.column("text").to_pylist()]
-            ids = np.repeat(part.column("doc_id").to_numpy(), [len(run[0]) for run in runs])
+            n = [len(run[0]) for run in runs]
+            ids = [pa.array(np.repeat(part.column(k).to_numpy(), n)) for k in ("doc_order", "row_id")]
             start, end, value = (np.concatenate(column) for column in zip(*runs))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
-                 pa.array(value.astype(np.int64))], names=["doc_id", "start", "end", "run"])
+                [*ids, pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
+                 pa.array(value.astype(np.int64))], names=["doc_order", "row_id", "start", "end", "run"])
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,9 +80,9 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             parts = SENTENCE.findall(text)
             gone = np.zeros(len(parts) + 1, np.int64)
-            for span in spans:  # those of a longer text under the same doc_id may reach too far
-                gone[min(span["start"], len(parts))] += 1
-                gone[min(span["end"], len(parts))] -= 1
+            for span in spans:
+                gone[span["start"]] += 1
+                gone[span["end"]] -= 1
             gone = np.cumsum(gone)[:-1] > 0
             kept = "".join(part for part, out in zip(parts, gone) if not out)
             rows.append((len(text), len(text) - len(kept),
@@ -96,21 +97,24 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, n_chars, n_removed, n_spans, text`` for every row; ``text`` is what stays.
 
-    The first place of a run is the one with the smallest ``doc_id``, then the earliest in the
-    text. Runs are judged on the input, not on what is left of it. Null and empty texts come
-    out empty. A ``doc_id`` that repeats with another text is cut at the spans of both.
+    The first place of a run is the one with the smallest ``doc_id``, null last, then the
+    earliest row and the earliest place in its text; a repeated row is a later copy like any
+    other. Runs are judged on the input, not on what is left of it. Null and empty texts come
+    out empty.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty())
     phases = Phases(docs.sparkSession, "sentence_spans")
-    runs = phases.keep(texts.mapInArrow(
-        _run_batches, "doc_id long, start int, end int, run long"), "runs")
-    place = F.struct("doc_id", "start")
+    rows = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), phases)
+    texts = rows.select("row_id", "doc.doc_id", "doc.text").withColumn("text", text_or_empty())
+    runs = phases.keep(texts.select(
+        "row_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_order"), "text").mapInArrow(
+        _run_batches, "doc_order long, row_id long, start int, end int, run long"), "runs")
+    place = F.struct("doc_order", "row_id", "start")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where(
         "n > 1").select("run", "first")
     firsts = phases.keep(firsts, "firsts")  # read back, so a hot run can be split in the join
     later = runs.join(firsts, "run").where(place != F.col("first"))
-    spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    spans = later.groupBy("row_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return texts.join(spans, "row_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut_batches, "doc_id long, n_chars long, n_removed long, n_spans long, text string")
 
 

@@ -36,3 +36,13 @@ class Phases:
     def keep(self, frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
+
+
+def numbered(docs: DataFrame, phases: Phases) -> DataFrame:
+    """``row_id, doc`` for every row, written, so that a row keeps its number.
+
+    Ids may be null or repeat with other texts; the number tells such rows apart. The caller's
+    columns travel in one struct, so their names clash with none of an operator's own.
+    """
+    return phases.keep(docs.select(F.monotonically_increasing_id().alias("row_id"),
+                                   F.struct(*docs.columns).alias("doc")), "rows")

@@ -36,3 +36,14 @@ def test_hits_match_a_full_search(spark, docs, texts, no_docs):
     assert not {8, 9, 11, 14} & left and {1, 2, 3, 4, 10, 13} <= left
     assert D.contamination(no_docs, bench).count() == 0
     assert D.contamination(docs, bench.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_rows_without_or_with_a_shared_id_are_judged_by_their_own_text(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    rows = [(None, f"so {passage} end"), (None, "clean words"), (1, passage), (1, "clean too"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(5, passage)], "item_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in D.contamination(docs, bench).collect())
+    assert got == [(0, 2, 0), (0, 14, 12), (1, 2, 0), (1, 12, 12), (2, 0, 0)]
+    left = {(r.doc_id, r.text) for r in D.drop_contaminated(docs, bench).collect()}
+    assert left == {(None, "clean words"), (1, "clean too"), (2, None)}

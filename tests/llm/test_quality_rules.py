@@ -43,3 +43,10 @@ def test_ablation_counts_documents_that_one_rule_alone_rejects(docs):
 def test_empty_table(no_docs):
     assert Q.rule_ledger(no_docs).count() == 0
     assert Q.keep_good(no_docs).count() == 0
+
+
+def test_columns_named_like_the_measures_stay(docs):
+    named = docs.withColumnsRenamed({"source": "measures", "window": "n_words", "lang": "doc"})
+    kept = Q.keep_good(named)
+    assert kept.columns == named.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, Q.keep_good(docs).collect()))

@@ -61,3 +61,15 @@ def test_repeated_strings_go(docs, texts, keep_first, hot, monkeypatch):
 
 def test_no_strings_in_an_empty_table(no_docs):
     assert B.remove_repeated_bytes(no_docs).count() == 0
+
+
+def test_rows_without_or_with_a_shared_id_are_separate_texts(spark):
+    passage = " ".join(f"word{i}" for i in range(90)) + ". One more sentence. "
+    rows = [(None, passage + "Null."), (1, passage + "First."), (1, "Other words. " * 3), (None, None),
+            (2, "x" * 300 + passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = sorted((r.doc_id or 0, r.text) for r in S.remove_repeated_spans(docs).collect())
+    assert spans == [(0, ""), (0, "Null."), (1, "Other words. " * 3), (1, passage + "First."),
+                     (2, "x" * 300 + passage)]
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in B.remove_repeated_bytes(docs).collect())
+    assert kept == [(0, ""), (0, "Null."), (1, "Other words. " * 3), (1, passage + "First."), (2, "x" * 300)]

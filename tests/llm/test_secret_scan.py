@@ -43,3 +43,11 @@ def test_every_text_of_a_repeated_or_missing_id_is_masked(spark):
     found = S.scan_versions(own, Phases(spark, "test_ledger").folder).collect()
     assert sorted((r.doc_id or 0, len(r.findings)) for r in found) == [
         (0, 0), (0, 0), (0, 1), (1, 0), (1, 1), (1, 1)]
+
+
+def test_columns_named_like_the_findings_stay(spark):
+    rows = [(1, f"a {KEY}", "x", "y"), (2, None, None, "z")]
+    own = spark.createDataFrame(rows, "doc_id long, text string, blob string, findings string")
+    masked = S.mask_secrets(own, Phases(spark, "test_ledger").folder)
+    assert masked.columns == own.columns
+    assert sorted(map(tuple, masked.collect())) == [(1, "a [SECRET]", "x", "y"), (2, None, None, "z")]

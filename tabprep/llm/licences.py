@@ -3,7 +3,8 @@
 A multinomial logistic regression over hashed word pairs and single words is trained on short
 public notices of each family and on other sentences, which form the unknown class. Lines, and
 runs of lines over which a notice may be wrapped, get a family only if its probability is above
-what held-out unknown paragraphs reach, and if their words confirm one of the family's notices.
+what held-out unknown paragraphs reach, most of which hold words of notices too, and if their
+words confirm one of the family's notices.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.tables import let, text_or_empty
+from tabprep.llm.tables import Phases, let, text_or_empty
 from tabprep.sources.tables import read_table
 
 UNKNOWN = "unknown"
@@ -29,15 +30,20 @@ NOTICES = {
             "This project is licensed under the terms of the MIT license.",
             "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of "
-            "this software and associated documentation files"],
+            "this software and associated documentation files",
+            "The software is provided as is, without warranty of any kind, express or implied"],
     "apache": ["Licensed under the Apache License, Version 2.0.",
                "SPDX-License-Identifier: Apache-2.0",
                "Released under the Apache License 2.0",
-               "You may not use this file except in compliance with the Apache License"],
+               "You may not use this file except in compliance with the Apache License",
+               "Unless required by applicable law or agreed to in writing, software distributed "
+               "under the License is distributed on an as is basis"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "SPDX-License-Identifier: GPL-3.0-or-later", "Released under the GPL license v2",
             "This program is free software: you can redistribute it and/or modify it under the "
-            "terms of the GNU General Public License"],
+            "terms of the GNU General Public License",
+            "You should have received a copy of the GNU General Public License along with this "
+            "program"],
     "lgpl": ["Licensed under the GNU Lesser General Public License, version 2.1.",
              "SPDX-License-Identifier: LGPL-2.1-or-later"],
     "bsd": ["Licensed under the BSD 3-Clause License.", "Released under the BSD license.",
@@ -54,7 +60,7 @@ NOTICES = {
                  "Attribution-NonCommercial 4.0 License."],
     "public-domain": ["This work is released into the public domain.",
                       "Dedicated to the public domain under the CC0 license."],
-    "all-rights-reserved": ["Copyright 2020. All rights reserved.",
+    "all-rights-reserved": ["All rights reserved.", "Copyright 2020. All rights reserved.",
                             "Copyright (c) 2021 the authors, all rights reserved"],
 }
 # Sentences with the same words that are no notices.
@@ -68,12 +74,28 @@ OTHER = [
     "They studied the source of the river.", "The software on this machine is old.",
     "Which license should a small project choose?", "The committee issued a license to trade.",
 ]
-MOST_NEGATIVES = 5_000  # paragraphs of the corpus used as further unknown examples, at most
-LEAST_WORDS_SHARED = 0.6
-WRAPPED_LINES = 8  # enough for the longest notice above at three words a line
+SAMPLED_TEXTS = 1_000  # different texts whose lines serve as further unknown examples, at most
+MOST_NEGATIVES = 5_000  # lines taken from them, at most
+LEAST_WORDS_SHARED = 0.6  # of a notice's words, to confirm it
+MOST_WORDS_UNLIKE = 0.5  # lines with this part of a notice's words are not taken as unknown
 COMMON = set("0 a and any are by for in is it may of or that the this to under use with you".split())
 
 
+def _words(paragraph: Column) -> Column:
+    """Lower-case words; numbers become 0, so versions do not matter."""
+    plain = F.regexp_replace(F.lower(paragraph), r"\p{N}+", "0")
+    return F.array_remove(F.split(plain, r"[^\p{L}\p{N}]+"), "")
+
+
+def _notice_words(notice: str) -> list[str]:
+    return sorted(set(re.findall(r"[^\W_]+", re.sub(r"\d+", "0", notice.lower()))))
+
+
+TEMPLATES = [(family, _notice_words(text)) for family, texts in NOTICES.items() for text in texts]
+# A wrapped notice has at most as many other words as its own, so longer runs are never one.
+MOST_RUN_WORDS = 2 * max(len(words) for _, words in TEMPLATES)
+
+
 def _signs() -> str:
     """A pattern that any text confirming a notice matches.
 
@@ -81,7 +103,7 @@ def _signs() -> str:
     """
     signs = set()
     for notice in (text for texts in NOTICES.values() for text in texts):
-        words = set(re.findall(r"[^\W_]+", re.sub(r"\d+", "0", notice.lower())))
+        words = _notice_words(notice)
         least = math.ceil(LEAST_WORDS_SHARED * len(words) - 1e-9)
         signs |= set(sorted(words, key=lambda word: (word in COMMON, -len(word), word))[
             :len(words) - least + 1])
@@ -92,10 +114,14 @@ def _signs() -> str:
 SIGNS = _signs()
 
 
-def _words(paragraph: Column) -> Column:
-    """Lower-case words; numbers become 0, so versions do not matter."""
-    plain = F.regexp_replace(F.lower(paragraph), r"\p{N}+", "0")
-    return F.array_remove(F.split(plain, r"[^\p{L}\p{N}]+"), "")
+def _shares(words: Column) -> Column:
+    """``family, size, share`` per notice: its number of words and which part of them is there."""
+    strings = lambda values: F.array(*map(F.lit, values))
+    vocabulary = strings(sorted({word for _, words in TEMPLATES for word in words}))
+    return let(F.array_intersect(words, vocabulary), lambda known: F.array(*[F.struct(
+        F.lit(family).alias("family"), F.lit(len(own)).alias("size"),
+        (F.size(F.array_intersect(known, strings(own))) / len(own)).alias("share"))
+        for family, own in TEMPLATES]))
 
 
 @dataclass
@@ -114,14 +140,30 @@ def _score(fitted: PipelineModel, paragraphs: DataFrame, families: list[str]) ->
     return scored.select(*paragraphs.columns, F.array_max(options).alias("best"))
 
 
+def _other_lines(docs: DataFrame, most: int) -> DataFrame:
+    """``paragraph``: lines of a bounded sample of texts that are unlike every notice.
+
+    Texts and lines are picked by their hash, so neither copies nor the order of rows matter.
+    Lines that hold telling words of notices come first, as they are the hard cases.
+    """
+    own = F.xxhash64(text_or_empty())
+    last = docs.select(own.alias("own")).distinct().orderBy("own").limit(SAMPLED_TEXTS).agg(
+        F.max("own")).first()[0]
+    texts = docs.where(own <= F.lit(last)).select(text_or_empty()).distinct()
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("paragraph")).distinct()
+    unlike = ~F.exists(_shares(_words(F.col("paragraph"))), lambda t: t["share"] >= MOST_WORDS_UNLIKE)
+    return lines.where(unlike).orderBy(
+        ~F.col("paragraph").rlike(SIGNS), F.xxhash64("paragraph")).limit(most)
+
+
 def train(docs: DataFrame, most_negatives: int = MOST_NEGATIVES) -> LicenceModel:
-    """Fit the classifier on the notices, the other sentences and a sample of paragraphs."""
+    """Fit the classifier on the notices, the other sentences and a sample of lines."""
     spark = docs.sparkSession
     rows = [(text, family) for family, texts in NOTICES.items() for text in texts]
     known = spark.createDataFrame(rows + [(text, UNKNOWN) for text in OTHER],
                                   "paragraph string, family string")
-    sample = docs.select(F.explode(F.split(text_or_empty(), "\n")).alias("paragraph")).where(
-        ~F.col("paragraph").rlike(SIGNS)).limit(most_negatives).withColumn("family", F.lit(UNKNOWN))
+    sample = _other_lines(docs, most_negatives).withColumn("family", F.lit(UNKNOWN))
+    sample = Phases(spark, "licences").keep(sample, "other_lines")
     examples = known.unionAll(sample).withColumn("words", _words(F.col("paragraph")))
     held_out = (F.col("family") == UNKNOWN) & (F.pmod(F.xxhash64("paragraph"), F.lit(3)) == 0)
     weight = F.when(F.col("family") == UNKNOWN, 1.0).otherwise(5.0)
@@ -142,17 +184,37 @@ def train(docs: DataFrame, most_negatives: int = MOST_NEGATIVES) -> LicenceModel
     return LicenceModel(fitted, named.labels, max(0.5, highest or 0.0))
 
 
+def _run_ends(lines: Column, at: Column) -> Column:
+    """Numbers of lines of the runs from line ``at`` on that may be one notice.
+
+    A run ends at a line with a telling word and has no line without words in it. The line alone is
+    a run however long it is; further lines join while the words stay within the bound.
+    """
+    def step(state: Column, line: Column) -> Column:
+        words, n = state["words"] + line["n_words"], state["n"] + 1
+        open_ = state["open"] & (line["n_words"] > 0) & ((n == 1) | (words <= MOST_RUN_WORDS))
+        return F.struct(open_.alias("open"), words.alias("words"), n.alias("n"), F.when(
+            open_ & line["sign"], F.array_append(state["ends"], n)).otherwise(
+            state["ends"]).alias("ends"))
+    start = F.struct(F.lit(True).alias("open"), F.lit(0).alias("words"), F.lit(0).alias("n"),
+                     F.array().cast("array<int>").alias("ends"))
+    return F.aggregate(F.slice(lines, at + 1, MOST_RUN_WORDS), start, step, lambda s: s["ends"])
+
+
 def _line_runs(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, line, n_lines, notice``: every line, and every run of lines without a blank."""
-    lines = F.split("text", "\n")
-    runs = F.flatten(F.transform(F.col("lines"), lambda _, at: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(WRAPPED_LINES), F.size("lines") - at)),
-        lambda n: F.struct(at.alias("line"), n.alias("n_lines"),
-                           F.array_join(F.slice("lines", at + 1, n), "\n").alias("notice")))))
+    """``row, doc_id, line, n_lines, notice``: lines with a telling word, and runs between such."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(
+        line.alias("text"), line.rlike(SIGNS).alias("sign"),
+        F.regexp_count(line, F.lit(r"[\p{L}\p{N}]+")).alias("n_words")))
+    runs = let(lines, lambda all_: F.flatten(F.transform(
+        F.filter(F.transform(all_, lambda line, at: F.struct(line["sign"].alias("sign"), at.alias("at"))),
+                 lambda line: line["sign"]),
+        lambda first: F.transform(_run_ends(all_, first["at"]), lambda n: F.struct(
+            first["at"].alias("line"), n.alias("n_lines"), F.array_join(F.transform(
+                F.slice(all_, first["at"] + 1, n), lambda line: line["text"]), "\n").alias("notice"))))))
     return docs.select("doc_id", text_or_empty()).where(F.col("text").rlike(SIGNS)).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", lines.alias("lines")).select(
-        "row", "doc_id", F.inline(runs)).where(
-        F.col("notice").rlike(SIGNS) & ~F.col("notice").rlike(r"(?:^|\n)\s*(?:\n|$)"))
+        F.monotonically_increasing_id().alias("row"), "doc_id", runs.alias("runs")).select(
+        "row", "doc_id", F.inline("runs"))
 
 
 def _best_apart(found: Column) -> Column:
@@ -172,19 +234,15 @@ def find_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     ``line`` is the notice's first line, from 0. Null and empty texts, and texts without notices,
     give no rows; repeated documents give repeated rows.
     """
-    templates = F.array(*[F.struct(F.lit(family).alias("family"), _words(F.lit(text)).alias("words"))
-                          for family, texts in NOTICES.items() for text in texts])
-    share = lambda t, words: (F.size(F.array_intersect(t["words"], words))
-                              / F.size(F.array_distinct(t["words"])))
-    runs = _line_runs(docs).where(let(_words(F.col("notice")), lambda words: F.exists(
-        templates, lambda t: share(t, words) >= LEAST_WORDS_SHARED))).withColumn(
-        "words", _words(F.col("notice")))
-    shared = let(F.col("words"), lambda words: F.array_max(F.transform(
-        F.filter(templates, lambda t: t["family"] == F.col("best.family")),
-        lambda t: share(t, words))))
+    words = _words(F.col("notice"))
+    confirmed = let(words, lambda own: F.filter(_shares(own), lambda t: (
+        t["share"] >= LEAST_WORDS_SHARED) & ((F.col("n_lines") == 1) | (F.size(own) <= 2 * t["size"]))))
+    runs = _line_runs(docs).withColumn("confirmed", confirmed).where(
+        F.size("confirmed") > 0).withColumn("words", words)
     found = _score(model.fitted, runs, model.families).where(
-        F.col("best.probability") >= model.threshold).withColumn("shared_words", shared).where(
-        F.col("shared_words") >= LEAST_WORDS_SHARED)
+        F.col("best.probability") >= model.threshold).withColumn("shared_words", F.array_max(
+            F.transform(F.filter("confirmed", lambda t: t["family"] == F.col("best.family")),
+                        lambda t: t["share"]))).where("shared_words IS NOT NULL")
     return found.groupBy("row", "doc_id").agg(F.collect_list(F.struct(
         "line", "n_lines", "best.family", "best.probability", "shared_words", "notice")).alias(
         "found")).select("doc_id", F.inline(_best_apart(F.col("found")))).select(

@@ -76,3 +76,14 @@ def test_wrapped_and_short_licence_notices(spark, docs):
     new = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted((r.doc_id, r.line, r.family) for r in N.find_notices(new, N.train(docs)).collect())
     assert got == [(1, 1, "bsd"), (2, 0, "gpl"), (3, 0, "cc-by-sa"), (4, 0, "mit"), (4, 1, "mit")]
+
+
+def test_lone_and_long_wrapped_notices(spark, docs):
+    rows = [(1, "A story of the river.\nAll rights reserved.\nIt goes on."), (None, "All rights reserved."),
+            (2, "Redistribution and use\nin source and binary\nforms, with or\nwithout modification,\n"
+                "are permitted\nprovided\nthat\nthe\nfollowing\nconditions\nare met:"),
+            (3, "All the rights of way stay open in winter, and seats are reserved by phone for all who ask."),
+            (4, "He reserved a table.\nThe public asked about the license of the bar.\n\n" * 50)]
+    new = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.line, r.family) for r in N.find_notices(new, N.train(docs)).collect())
+    assert got == [(0, 0, "all-rights-reserved"), (1, 1, "all-rights-reserved"), (2, 0, "bsd")]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -97,9 +98,10 @@ MOST_RUN_WORDS = 2 * max(len(words) for _, words in TEMPLATES)
 
 
 def _signs() -> str:
-    """A pattern that any text confirming a notice matches.
+    """A pattern that any text confirming a notice matches once in lower case.
 
     Of each notice it has so many words, rare ones first, that a text without them shares too few.
+    Words are grouped by their first letter, so most words of a text are ruled out by one.
     """
     signs = set()
     for notice in (text for texts in NOTICES.values() for text in texts):
@@ -107,13 +109,19 @@ def _signs() -> str:
         least = math.ceil(LEAST_WORDS_SHARED * len(words) - 1e-9)
         signs |= set(sorted(words, key=lambda word: (word in COMMON, -len(word), word))[
             :len(words) - least + 1])
-    names = "|".join(sorted(signs)).replace("0", r"\p{N}+")
-    return rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{names})(?![\p{{L}}\p{{N}}])"
+    groups = groupby(sorted(signs), key=lambda word: word[0])
+    names = "|".join(f"{letter}(?:{'|'.join(word[1:] for word in words)})" for letter, words in groups)
+    names = names.replace("0", r"\p{N}+")
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{names})(?![\p{{L}}\p{{N}}])"
 
 
 SIGNS = _signs()
 
 
+def _telling(text: Column) -> Column:
+    return F.lower(text).rlike(SIGNS)
+
+
 def _shares(words: Column) -> Column:
     """``family, size, share`` per notice: its number of words and which part of them is there."""
     strings = lambda values: F.array(*map(F.lit, values))
@@ -153,7 +161,7 @@ def _other_lines(docs: DataFrame, most: int) -> DataFrame:
     lines = texts.select(F.explode(F.split("text", "\n")).alias("paragraph")).distinct()
     unlike = ~F.exists(_shares(_words(F.col("paragraph"))), lambda t: t["share"] >= MOST_WORDS_UNLIKE)
     return lines.where(unlike).orderBy(
-        ~F.col("paragraph").rlike(SIGNS), F.xxhash64("paragraph")).limit(most)
+        ~_telling(F.col("paragraph")), F.xxhash64("paragraph")).limit(most)
 
 
 def train(docs: DataFrame, most_negatives: int = MOST_NEGATIVES) -> LicenceModel:
@@ -204,7 +212,7 @@ def _run_ends(lines: Column, at: Column) -> Column:
 def _line_runs(docs: DataFrame) -> DataFrame:
     """``row, doc_id, line, n_lines, notice``: lines with a telling word, and runs between such."""
     lines = F.transform(F.split("text", "\n"), lambda line: F.struct(
-        line.alias("text"), line.rlike(SIGNS).alias("sign"),
+        line.alias("text"), _telling(line).alias("sign"),
         F.regexp_count(line, F.lit(r"[\p{L}\p{N}]+")).alias("n_words")))
     runs = let(lines, lambda all_: F.flatten(F.transform(
         F.filter(F.transform(all_, lambda line, at: F.struct(line["sign"].alias("sign"), at.alias("at"))),
@@ -212,7 +220,7 @@ def _line_runs(docs: DataFrame) -> DataFrame:
         lambda first: F.transform(_run_ends(all_, first["at"]), lambda n: F.struct(
             first["at"].alias("line"), n.alias("n_lines"), F.array_join(F.transform(
                 F.slice(all_, first["at"] + 1, n), lambda line: line["text"]), "\n").alias("notice"))))))
-    return docs.select("doc_id", text_or_empty()).where(F.col("text").rlike(SIGNS)).select(
+    return docs.select("doc_id", text_or_empty()).where(_telling(F.col("text"))).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", runs.alias("runs")).select(
         "row", "doc_id", F.inline("runs"))
 

@@ -104,6 +104,18 @@ def test_kmeans_result_is_a_fixed_point(spark, folder, frame):
         np.bincount(lab, minlength=5).tolist()
 
 
+def test_kmeans_needs_few_passes_where_lloyd_steps_creep(spark):
+    # made-up points without clusters, more than are set apart between passes
+    x = np.random.default_rng(5).random((40_000, 2))
+    points = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"]))
+    run = K.fit_kmeans(points, ["a", "b"], [12], n_init=2, seed=3)[12]
+    d2 = ((x[:, None, :] - run.centres) ** 2).sum(-1)
+    means = np.array([x[d2.argmin(axis=1) == j].mean(axis=0) for j in range(12)])
+    assert np.allclose(means, run.centres, atol=1e-9)
+    assert math.isclose(run.inertia, d2.min(axis=1).sum(), rel_tol=1e-9)
+    assert run.iterations <= 20
+
+
 def test_uniform_bins_match_numpy(spark, folder, frame):
     got = reduction.bin_uniform(spark, folder).toPandas().sort_values("report_id", kind="stable")
     src = frame.sort_values("report_id", kind="stable")

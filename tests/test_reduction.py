@@ -116,6 +116,22 @@ def test_kmeans_needs_few_passes_where_lloyd_steps_creep(spark):
     assert run.iterations <= 20
 
 
+def test_elimination_refits_only_after_dropping_a_used_feature(spark, monkeypatch):
+    # made-up rows: the label follows a, b and c; the rest are constant or copies
+    x = np.random.default_rng(1).integers(0, 50, (3000, 3))
+    table = pd.DataFrame(x, columns=["a", "b", "c"]).assign(a2=x[:, 0], b2=x[:, 1], k1=1, k2=2)
+    table["y"] = 4 * table.a + 3 * table.b + 2 * table.c
+    df = spark.createDataFrame(table).localCheckpoint()
+    fitted, fit = [], SE.forest_importances
+    monkeypatch.setattr(SE, "forest_importances", lambda df, live, *a: fitted.append(list(live)) or fit(df, live, *a))
+    ranking, first = SE.select_rfe(df, ["a", "b", "c", "a2", "b2", "k1", "k2"], "y", k=1, trees=5, max_depth=4)
+    assert first["k1"] == first["k2"] == first["a2"] == first["b2"] == 0.0
+    assert fitted == [["a", "b", "c", "a2", "b2", "k1", "k2"], ["a", "b"]]
+    assert ranking == {"a": 1, "b": 2, "c": 3, "k2": 4, "k1": 5, "b2": 6, "a2": 7}
+    again = fit(df, ["a", "b", "c"], "y", 5, 4)
+    assert all(math.isclose(again[f], first[f], rel_tol=1e-9) for f in again)
+
+
 def test_uniform_bins_match_numpy(spark, folder, frame):
     got = reduction.bin_uniform(spark, folder).toPandas().sort_values("report_id", kind="stable")
     src = frame.sort_values("report_id", kind="stable")

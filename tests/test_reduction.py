@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabprep.functions import ranks
 from tabprep.operators import binning as B
 from tabprep.operators import clustering as K
 from tabprep.operators import pca as PC
@@ -170,6 +171,17 @@ def test_binning_keeps_discrete_columns_and_rows(spark, folder, frame):
             assert out[c].between(0, 4).all()
 
 
+def test_binning_sweep_counts_the_values_of_the_table_twice_at_most(spark, monkeypatch):
+    # made-up rows
+    df = spark.createDataFrame([(i % 90, None if i % 7 else i) for i in range(900)], "a long, b long")
+    counted, count = [], ranks.value_counts
+    for module in (B, ranks):
+        monkeypatch.setattr(module, "value_counts", lambda *a, **k: counted.append(a[1]) or count(*a, **k))
+    sweep = B.binning_sweep(df, ["a", "b"]).collect()
+    assert len(sweep) == 9 and sum(r.best for r in sweep) == 1
+    assert len(counted) <= 2
+
+
 def test_exact_sample_quota_survives_a_hot_group(spark):
     # made-up rows: one group holds most of the table
     rows = [(i, "hot" if i % 10 else f"g{i % 7}") for i in range(5000)]

@@ -13,7 +13,10 @@ from tabprep.operators import clustering as K
 from tabprep.operators import pca as PC
 from tabprep.operators import sampling as SA
 from tabprep.operators import selection as SE
+from tabprep.operators.forests import even_cuts
 from tabprep.plans import reduction
+from tabprep.plans.integration import REPORTED
+from tabprep.plans.selection import Selection
 from tabprep.plans.village import COUNTS, reports
 
 
@@ -188,3 +191,21 @@ def test_exact_sample_quota_survives_a_hot_group(spark):
     df = spark.createDataFrame(rows, "id long, g string")
     got = SA.sample_random(df, (0.3,), ["id"], seed=3).toPandas()
     assert len(got) == 1500 and got["id"].is_unique
+
+
+def test_importances_take_one_forest_per_target(spark, tmp_path, monkeypatch):
+    # made-up reports: every target follows one count
+    x = np.random.default_rng(2).integers(0, 40, (2000, 3))
+    table = pd.DataFrame(x, columns=["watched", "suspected", "isolated"]).assign(report_id=range(2000))
+    for name, feature in zip(REPORTED.values(), table.columns):
+        table[name] = 2.0 * table[feature]
+    monkeypatch.setattr(SE, "select_rfe", lambda *a, **b: pytest.fail("features were eliminated"))
+    own = Selection(spark.createDataFrame(table), str(tmp_path)).importances
+    assert [max(weights, key=weights.get) for weights in own.values()] == ["watched", "suspected", "isolated"]
+    assert all(max(weights.values()) > 0.99 and math.isclose(sum(weights.values()), 1) for weights in own.values())
+
+
+def test_cuts_leave_rare_high_values_apart():
+    assert even_cuts([0.0] * 900 + [float(v) for v in range(1, 101)])[:3] == [0.5, 1.5, 2.5]
+    assert len(even_cuts([float(v) for v in range(1000)])) == 31
+    assert even_cuts([1.0, 1.0, 3.0]) == [2.0] and even_cuts([7.0] * 5) == []

@@ -209,3 +209,21 @@ def test_cuts_leave_rare_high_values_apart():
     assert even_cuts([0.0] * 900 + [float(v) for v in range(1, 101)])[:3] == [0.5, 1.5, 2.5]
     assert len(even_cuts([float(v) for v in range(1000)])) == 31
     assert even_cuts([1.0, 1.0, 3.0]) == [2.0] and even_cuts([7.0] * 5) == []
+
+
+def test_kmeans_bins_follow_every_step_in_few_passes(spark, monkeypatch):
+    # made-up skewed values, nearly all distinct
+    x = np.sort(np.random.default_rng(4).lognormal(sigma=2, size=20_000))
+    centres, before = x[0] + (np.arange(5) + 0.5) * (x[-1] - x[0]) / 5, None
+    steps = 0
+    while True:
+        own = np.abs(x[:, None] - centres).argmin(axis=1)
+        if before is not None and (own == before).all():
+            break
+        before, steps = own, steps + 1
+        centres = np.array([x[own == j].mean() if (own == j).any() else centres[j] for j in range(5)])
+    passes, cut_up = [], B._cut_up
+    monkeypatch.setattr(B, "_cut_up", lambda *a: passes.append(1) or cut_up(*a))
+    counts = ranks.value_counts(spark.createDataFrame(pd.DataFrame({"v": x})), ["v"])
+    assert np.allclose(B.kmeans_edges(counts, ["v"], [5])["v", 5], (centres[1:] + centres[:-1]) / 2, rtol=1e-9)
+    assert len(passes) < steps

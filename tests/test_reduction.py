@@ -10,6 +10,7 @@ import pytest
 from tabprep.functions import ranks
 from tabprep.operators import binning as B
 from tabprep.operators import clustering as K
+from tabprep.operators import features as FE
 from tabprep.operators import pca as PC
 from tabprep.operators import sampling as SA
 from tabprep.operators import selection as SE
@@ -227,3 +228,19 @@ def test_kmeans_bins_follow_every_step_in_few_passes(spark, monkeypatch):
     counts = ranks.value_counts(spark.createDataFrame(pd.DataFrame({"v": x})), ["v"])
     assert np.allclose(B.kmeans_edges(counts, ["v"], [5])["v", 5], (centres[1:] + centres[:-1]) / 2, rtol=1e-9)
     assert len(passes) < steps
+
+
+def test_small_lookups_leave_the_table_where_it_is(spark):
+    # made-up rows; without a threshold in bytes only lookups of known size are broadcast
+    table = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 3.0), (None, None)], "district string, cases double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = FE.label_encode(FE.percentile_rank(FE.attach_group_stats(table, "district", "cases"), ["cases"]),
+                                ["district"])
+        rows = found.select("district", "district_cases_sum", "cases_percentile", "district_encoded").collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(tuple, rows), key=str) == [("a", 4.0, 100 / 3, 0), ("a", 4.0, 250 / 3, 0), ("b", 3.0, 250 / 3, 1),
+                                                 (None, None, None, 2)]
+    assert "SortMergeJoin" not in plan

@@ -14,7 +14,7 @@ from tabprep.operators import features as FE
 from tabprep.operators import pca as PC
 from tabprep.operators import sampling as SA
 from tabprep.operators import selection as SE
-from tabprep.operators.forests import even_cuts
+from tabprep.operators.forests import Forests, even_cuts
 from tabprep.plans import reduction
 from tabprep.plans.integration import REPORTED
 from tabprep.plans.selection import Selection
@@ -244,3 +244,23 @@ def test_small_lookups_leave_the_table_where_it_is(spark):
     assert sorted(map(tuple, rows), key=str) == [("a", 4.0, 100 / 3, 0), ("a", 4.0, 250 / 3, 0), ("b", 3.0, 250 / 3, 1),
                                                  (None, None, None, 2)]
     assert "SortMergeJoin" not in plan
+
+
+def test_forests_with_fewer_features_read_rows_only_for_new_nodes(spark, monkeypatch):
+    # made-up rows: two labels, one follows a above all, the other b
+    x = np.random.default_rng(4).integers(0, 30, (3000, 3))
+    table = pd.DataFrame(x, columns=["a", "b", "c"]).assign(y=9 * x[:, 0] + x[:, 1], z=5 * x[:, 1] + x[:, 2] / 7)
+    df = spark.createDataFrame(table).localCheckpoint()
+    passes, node_sums = [], Forests._node_sums
+    monkeypatch.setattr(Forests, "_node_sums", lambda own, keys: passes.append(len(keys)) or node_sums(own, keys))
+    forests = Forests(df, ["a", "b", "c"], ["y", "z"], trees=20)
+    both = forests.importances({"y": ["a", "b", "c"], "z": ["b", "c"]}, 4)
+    # one of the two sides of every split is summed
+    assert passes[0] == 40 and all(n <= 40 * 2 ** depth for depth, n in enumerate(passes[1:]))
+    passes.clear()
+    assert forests.importances({"y": ["a", "b", "c"]}, 4)["y"] == both["y"] and sum(passes) == 0
+    fewer = forests.importances({"y": ["b", "c"]}, 4)["y"]
+    for target, features, found in (("y", ["a", "b", "c"], both["y"]), ("z", ["b", "c"], both["z"]),
+                                    ("y", ["b", "c"], fewer)):
+        alone = SE.forest_importances(df, features, target, 20, 4)
+        assert all(math.isclose(alone[f], found[f], rel_tol=1e-6, abs_tol=1e-9) for f in features)

@@ -4,6 +4,7 @@ import os
 import numpy as np
 import pytest
 
+from tabprep.operators import cleaning
 from tabprep.operators import clustering as K
 from tabprep.operators import stats as S
 from tabprep.plans import village_jobs
@@ -54,3 +55,19 @@ def test_kmeans_returns_the_best_of_all_starts_on_the_full_data(spark):
     assert np.isclose(near.min(1).sum(), best.inertia)
     for k in range(5):
         assert np.allclose(x[near.argmin(1) == k].mean(0), best.centres[k])
+
+
+def test_many_rows_are_compared_in_more_tasks(spark, monkeypatch):
+    # made-up rows, each one twice; zeros of both signs are equal, as are nulls
+    rows = [(i, None if i % 3 else "a", zero) for i in range(500) for zero in (0.0, -0.0)]
+    df = spark.createDataFrame(rows, "id long, name string, value double")
+    monkeypatch.setattr(cleaning, "ROWS_COMPARED", 20)
+    found = cleaning.drop_duplicates(df)
+    assert found.rdd.getNumPartitions() == 50
+    assert sorted(r.id for r in found.collect()) == list(range(500))
+
+
+def test_risk_ranking_removes_repeated_rows_once(spark, sf001):
+    ranked = village_jobs.district_risk_ranking(spark, sf001)
+    reports = [f for f in ranked.inputFiles() if "village_reports" in f]
+    assert len(ranked.collect()) == 20 and not reports

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tabprep.functions.columns import as_double, col, missing, type_name
 from tabprep.functions.ranks import exact_quantiles, iqr_fences
+from tabprep.operators.cleaning import drop_duplicates
 
 
 def _any(conds):
@@ -153,16 +154,16 @@ def duplicate_summary(df: DataFrame, keys) -> DataFrame:
 def integrity_flags(df: DataFrame, measures) -> DataFrame:
     """Any null cell, any repeated whole row, any negative measure."""
     measures = [c for c in measures if c in df.columns]
-    whole = F.struct(*[col(c) for c in df.columns])
     neg_row = _any([col(c) < 0 for c in measures])
+    distinct = drop_duplicates(df).agg(F.count(F.lit(1)).alias("_distinct"))
     agg = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 F.count_distinct(whole).alias("_distinct"),
                  F.bool_or(_any([missing(df, c) for c in df.columns])).alias("_null"),
                  F.count_if(neg_row).alias("_neg"))
-    return agg.select(F.coalesce(F.col("_null"), F.lit(False)).alias("has_null"),
-                      (F.col("_rows") > F.col("_distinct")).alias("has_duplicate_row"),
-                      (F.col("_neg") > 0).alias("has_negative_measure"),
-                      F.col("_neg").cast("bigint").alias("negative_measure_rows"))
+    return agg.crossJoin(distinct).select(
+        F.coalesce(F.col("_null"), F.lit(False)).alias("has_null"),
+        (F.col("_rows") > F.col("_distinct")).alias("has_duplicate_row"),
+        (F.col("_neg") > 0).alias("has_negative_measure"),
+        F.col("_neg").cast("bigint").alias("negative_measure_rows"))
 
 
 def consistency_checks(df: DataFrame, non_negative=(), sum_equals=(), parts_within=()) -> DataFrame:

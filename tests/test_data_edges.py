@@ -4,7 +4,7 @@ import os
 import numpy as np
 import pytest
 
-from tabprep.operators import cleaning
+from tabprep.operators import cleaning, profile
 from tabprep.operators import clustering as K
 from tabprep.operators import stats as S
 from tabprep.plans import village_jobs
@@ -71,3 +71,13 @@ def test_risk_ranking_removes_repeated_rows_once(spark, sf001):
     ranked = village_jobs.district_risk_ranking(spark, sf001)
     reports = [f for f in ranked.inputFiles() if "village_reports" in f]
     assert len(ranked.collect()) == 20 and not reports
+
+
+def test_flags_search_repeated_rows_in_bounded_tasks(spark, monkeypatch):
+    # made-up counts, with one repeated row
+    df = spark.createDataFrame([(i % 99, 1) for i in range(100)], "id long, cases long")
+    searched, search = [], cleaning.drop_duplicates
+    monkeypatch.setattr(profile, "drop_duplicates", lambda table: searched.append(table) or search(table))
+    assert tuple(profile.integrity_flags(df, ["cases"]).first()) == (False, True, False, 0)
+    assert tuple(profile.integrity_flags(df.limit(99), ["cases"]).first()) == (False, False, False, 0)
+    assert len(searched) == 2

@@ -151,11 +151,13 @@ def duplicate_summary(df: DataFrame, keys) -> DataFrame:
         (F.col("rows") - F.col("distinct_keys")).cast("bigint").alias("surplus_key_rows"))
 
 
-def integrity_flags(df: DataFrame, measures) -> DataFrame:
-    """Any null cell, any repeated whole row, any negative measure."""
+def integrity_flags(df: DataFrame, measures, summary: DataFrame | None = None) -> DataFrame:
+    """Any null cell, any repeated whole row, any negative measure. A stored ``summary``, the
+    ``duplicate_summary`` of the table, spares the search for repeated rows."""
     measures = [c for c in measures if c in df.columns]
     neg_row = _any([col(c) < 0 for c in measures])
-    distinct = drop_duplicates(df).agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct = (drop_duplicates(df).agg(F.count(F.lit(1)).alias("_distinct")) if summary is None
+                else summary.select(F.col("distinct_rows").alias("_distinct")))
     agg = df.agg(F.count(F.lit(1)).alias("_rows"),
                  F.bool_or(_any([missing(df, c) for c in df.columns])).alias("_null"),
                  F.count_if(neg_row).alias("_neg"))

@@ -1,5 +1,6 @@
 """Values at the edges: white space in files, constant columns, missing settings, k-means starts."""
 import os
+from glob import glob
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tabprep.operators import cleaning, profile
 from tabprep.operators import clustering as K
 from tabprep.operators import stats as S
-from tabprep.plans import village_jobs
+from tabprep.plans import village, village_jobs
 from tabprep.session import CHECKPOINT_CONF, shared_root
 
 
@@ -81,3 +82,13 @@ def test_flags_search_repeated_rows_in_bounded_tasks(spark, monkeypatch):
     assert tuple(profile.integrity_flags(df, ["cases"]).first()) == (False, True, False, 0)
     assert tuple(profile.integrity_flags(df.limit(99), ["cases"]).first()) == (False, False, False, 0)
     assert len(searched) == 2
+
+
+def test_load_profile_searches_repeated_rows_once(spark, sf001, monkeypatch):
+    flags = profile.integrity_flags(village.reports(spark, sf001), village.MEASURES).collect()
+    monkeypatch.setattr(profile, "drop_duplicates", lambda table: pytest.fail("searched again"))
+    root = shared_root(spark)
+    before = set(glob(f"{root}/tabprep/load_profile/*"))
+    assert village.load_profile(spark, sf001).count() == 22
+    written, = set(glob(f"{root}/tabprep/load_profile/*")) - before
+    assert spark.read.parquet(f"{written}/integrity_flags").collect() == flags

@@ -68,6 +68,19 @@ def test_many_rows_are_compared_in_more_tasks(spark, monkeypatch):
     assert sorted(r.id for r in found.collect()) == list(range(500))
 
 
+def test_rows_are_dealt_before_they_are_compared_whatever_the_shuffle_partitions(spark, monkeypatch):
+    df = spark.range(1000).selectExpr("id % 500 AS id", "id % 500 % 7 AS value")
+    monkeypatch.setattr(cleaning, "ROWS_COMPARED", 20)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        found = cleaning.drop_duplicates(df, by=["id"])
+        tasks = [len(rows) for rows in found.rdd.glom().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len(tasks) == 50 and sum(tasks) == 500 and max(tasks) < 50
+
+
 def test_risk_ranking_removes_repeated_rows_once(spark, sf001):
     ranked = village_jobs.district_risk_ranking(spark, sf001)
     reports = [f for f in ranked.inputFiles() if "village_reports" in f]

@@ -81,6 +81,13 @@ def test_rows_are_dealt_before_they_are_compared_whatever_the_shuffle_partitions
     assert len(tasks) == 50 and sum(tasks) == 500 and max(tasks) < 50
 
 
+def test_moments_skip_nulls_by_pair(spark):
+    rows = [(1.0, 2.0), (None, 5.0), (3.0, None), (5.0, 4.0)]
+    found = S.co_moments(spark.createDataFrame(rows, "a double, b double"), ["a", "b"]).pairwise()
+    assert found["a", "b"]["n"] == 2 and found["a", "b"]["cov"] == pytest.approx(4.0)
+    assert found["a", "a"]["cov"] == pytest.approx(4.0) and found["b", "b"]["n"] == 3
+
+
 def test_risk_ranking_removes_repeated_rows_once(spark, sf001):
     ranked = village_jobs.district_risk_ranking(spark, sf001)
     reports = [f for f in ranked.inputFiles() if "village_reports" in f]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprep.functions.columns import col
+from tabprep.operators.cleaning import dealt
 from tabprep.operators.current import normalized, with_report_key
 from tabprep.roles import COUNT_COLUMNS
 from tabprep.streaming.sliced_table import SlicedTable, latest_per_key, month_of, touched_slices
@@ -140,7 +141,8 @@ class ReportTables:
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of raw rows into the current-version table, then refresh the
         province totals of the months it touched."""
-        incoming = latest_per_key(_keyed(batch, self.current.schema), REPORT_KEY, VERSION_ORDER)
+        rows = dealt(_keyed(batch, self.current.schema), REPORT_KEY)
+        incoming = latest_per_key(rows, REPORT_KEY, VERSION_ORDER)
         self.current.append(batch_id, incoming)
         months = touched_slices(batch, self.current.slice_of)
         self.totals.commit(batch_id, province_totals(self.current.read(months)), months)

@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +36,7 @@ from tabprep.functions.columns import col
 from tabprep.streaming.storage import Storage
 
 SLICE = "slice"
-FILE_BYTES = 128 * 1024 * 1024
+FILE_BYTES = 64 * 1024 * 1024  # a task reads several times as much to write it
 KEPT_MANIFESTS = 10  # so a reader that just listed them still finds the newest
 
 
@@ -195,11 +195,19 @@ class SlicedTable:
         if not files:
             return []
         rows = self._frame({s: parts[s] for s in files})
-        n_files = F.element_at(F.create_map(*[F.lit(x) for pair in files.items() for x in pair]),
-                               self.slice_of(rows).cast("int"))
-        spread = F.pmod(F.xxhash64(*[col(c) for c in self.key or self.schema.names]), n_files)
+        first, total = {}, 0
+        for s, wanted in files.items():
+            first[s], total = total, total + wanted
+
+        def of_slice(numbers: dict[int, int]) -> Column:
+            return F.element_at(F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair]),
+                                self.slice_of(rows).cast("int"))
+
+        # each file has a task of its own
+        spread = F.pmod(F.xxhash64(*[col(c) for c in self.key or self.schema.names]), of_slice(files))
+        file = (of_slice(first) + spread).cast("int")
         part = f"compacted-{uuid.uuid4().hex}"
-        self._write(rows.repartition(sum(files.values()), self.slice_of(rows), spread), part)
+        self._write(rows.repartitionById(total, file), part)
 
         def merged(now: Manifest) -> Manifest | None:
             swapped = {s: (part, *(p for p in now.parts[s] if p not in parts[s])) for s in files

@@ -216,6 +216,19 @@ def test_a_readers_files_stay_until_it_ends(spark, tmp_path):
     assert table.remove_superseded() == 8
 
 
+def test_compaction_writes_each_file_in_a_task_of_its_own(spark, tmp_path, monkeypatch):
+    table = _keyed_table(spark, tmp_path / "t")
+    rows = spark.range(12_000).selectExpr("id % 12 + 1 AS month", "id", "0L AS version")
+    table.append(0, rows.repartition(40))
+    tasks = []
+    write = table._write
+    monkeypatch.setattr(table, "_write", lambda content, part: tasks.extend(
+        {r.slice for r in own} for own in content.select(table.slice_of(content).alias("slice")).rdd.glom().collect())
+        or write(content, part))
+    table.compact()
+    assert len(tasks) == 12 and all(len(own) == 1 for own in tasks)
+
+
 def test_an_interrupted_compaction_changes_nothing(spark, tmp_path):
     class Interrupted(SlicedTable):
         def _commit(self, change):

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabprep.operators.cleaning import drop_duplicates
+from tabprep.operators import cleaning as C
 from tabprep.operators.current import normalized, with_report_key
 from tabprep.operators.gazetteer import gazetteer
 from tabprep.plans.village import MEASURES, reports
@@ -102,7 +102,7 @@ def report_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
     Exact repeats of a row are one version; versions follow load time, then report id.
     """
-    versions = drop_duplicates(with_report_key(reports(spark, folder)), by=REPORT_KEYS)
+    versions = C.drop_duplicates(with_report_key(reports(spark, folder)), by=REPORT_KEYS)
     in_order = Window.partitionBy(*REPORT_KEYS).orderBy("loaded_at", "report_id")
     following = F.lead("report_id").over(in_order)
     history = versions.select(
